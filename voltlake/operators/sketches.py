@@ -10,9 +10,16 @@ summarised map-side and only small summaries cross the shuffle.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
+
+# The per-batch functions below run in Python workers, which need not have
+# this package installed; ship this module's code with the tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def approx_distinct(col: str | Column, lg_nominal_entries: int = 14) -> Column:

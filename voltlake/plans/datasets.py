@@ -156,3 +156,8 @@ def spec_for_feed(feed_name: str) -> DatasetSpec:
         if s.feed_name == feed_name:
             return s
     raise KeyError(f"no dataset publishes feed {feed_name!r}")
+
+
+def bronze_name(spec: DatasetSpec) -> str:
+    """Folder name of the bronze table in a lake."""
+    return f"bronze_{spec.bronze_table}"
