@@ -30,6 +30,7 @@ from voltlake.operators.conform import MissingColumnsError, add_lineage
 from voltlake.operators.ledger import SUCCESS, new_files
 from voltlake.plans.datasets import DatasetSpec, bronze_name
 from voltlake.plans.state import JobState, now, unrecorded_sources
+from voltlake.sources.tables import shared_dir
 from voltlake.sources.readers import list_files, missing_header_columns, read_csv_by_header, scan_parquet_grouped
 
 LINEAGE = [StructField("source_file", StringType()), StructField("ingestion_timestamp", TimestampType())]
@@ -95,8 +96,12 @@ def align_to_schema_keep(df: DataFrame, target: StructType) -> DataFrame:
 
 
 def reconcile_ledger(spark: SparkSession, spec: DatasetSpec, state: JobState, bronze: DataFrame,
-                     listing: DataFrame, at: dt.datetime) -> int:
-    """Record files whose rows are in bronze but not in the ledger."""
+                     listing: DataFrame, at: dt.datetime) -> DataFrame:
+    """Record files whose rows are in bronze but not in the ledger.
+
+    Returns the ledger rows appended, checkpointed to the shared folder so the
+    answer does not change once the ledger has grown.
+    """
     missing = unrecorded_sources(bronze, state.ledger(), spec.bronze_job)
     entries = missing.join(listing, normalize_path(missing["source_file"]) == normalize_path(listing["file_path"]),
                            "left").select(
@@ -107,10 +112,9 @@ def reconcile_ledger(spark: SparkSession, spec: DatasetSpec, state: JobState, br
         listing["size_bytes"].alias("file_size"),
         listing["modified_at"].alias("file_modified_at"),
     ).checkpoint()
-    n = entries.count()
-    if n:
+    if not entries.isEmpty():
         state.record_files(entries)
-    return n
+    return entries
 
 
 def run_bronze(spark: SparkSession, spec: DatasetSpec, raw_dir: str, state: JobState,
@@ -118,6 +122,7 @@ def run_bronze(spark: SparkSession, spec: DatasetSpec, raw_dir: str, state: JobS
     """Ingest the new files of ``raw_dir`` into the spec's bronze table."""
     lake = state.lake
     state.ensure()
+    shared_dir(spark)
     previous = state.last_run_status(spec.bronze_job)
     run_id, start = state.start_run(spec.bronze_job)
     run_time = run_time or start
@@ -129,7 +134,7 @@ def run_bronze(spark: SparkSession, spec: DatasetSpec, raw_dir: str, state: JobS
         if previous is not None and previous != SUCCESS:
             result.repaired_files = reconcile_ledger(
                 spark, spec, state, lake.read(bronze_name(spec)), listing, run_time
-            )
+            ).count()
         # Materialised once: the ledger this anti-join reads is appended below.
         # Only new paths reach the driver, as the file readers take a path list.
         new_rows = new_files(listing, state.ledger(), spec.bronze_job).select(

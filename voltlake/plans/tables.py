@@ -12,7 +12,7 @@ table at a time is assumed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,15 +26,19 @@ class Lake:
 
     spark: SparkSession
     root: str
+    _schemas: dict = field(default_factory=dict, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
     def schema(self, name: str) -> StructType | None:
-        try:
-            return self.spark.read.parquet(f"{self.path(name)}/_schema").schema
-        except AnalysisException:
-            return None
+        """The declared schema; remembered once seen, as it never changes."""
+        if name not in self._schemas:
+            try:
+                self._schemas[name] = self.spark.read.parquet(f"{self.path(name)}/_schema").schema
+            except AnalysisException:
+                return None
+        return self._schemas[name]
 
     def exists(self, name: str) -> bool:
         return self.schema(name) is not None
@@ -45,6 +49,7 @@ class Lake:
             return False
         (self.spark.createDataFrame([], schema).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.path(name)}/_schema"))
+        self._schemas[name] = schema
         return True
 
     def read(self, name: str) -> DataFrame:
