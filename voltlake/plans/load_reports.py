@@ -199,3 +199,19 @@ SELECT coalesce(l.s, g.s) AS id_subsistema, coalesce(l.h, g.h) AS hour, load_mw,
        generation_mw - load_mw AS balance_mw
 FROM l FULL OUTER JOIN g ON l.s = g.s AND l.h = g.h
 """
+
+
+def align_load_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The raw load rows as a batch aligned to the silver load schema: names
+    matched ignoring case, measure text to double, ``file_path`` dropped."""
+    from voltlake.operators.conform import align_to_schema
+    from voltlake.plans.datasets import LOAD
+
+    return align_to_schema(read_input(spark, root, "load_rows"), LOAD.silver_schema)
+
+
+ALIGN_LOAD_ROWS_SQL = f"""
+SELECT id_subsistema, nom_subsistema, din_instante,
+       {_DEC.format(c='val_cargaenergiahomwmed')} AS val_cargaenergiahomwmed
+FROM load_rows
+"""
