@@ -129,7 +129,7 @@ def file_backlog(raw_files: DataFrame, ledger: DataFrame, jobs: dict[str, str])
         F.sum(F.when(~F.col("ingested"), F.col("size_bytes"))).alias("bytes_new"),
     )
     spark = raw_files.sparkSession
-    all_jobs = spark.createDataFrame([(j,) for j in jobs.values()], "job_name string")
+    all_jobs = spark.range(1).select(F.explode(F.array(*[F.lit(j) for j in jobs.values()])).alias("job_name"))
     return all_jobs.join(counts, "job_name", "left").select(
         "job_name",
         *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c)

@@ -24,12 +24,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from voltlake.functions import event_month, parse_day_or_instant
-from voltlake.functions import normalize_path
+from voltlake.functions import event_month, normalize_path, parse_day_or_instant
 from voltlake.operators.conform import MissingColumnsError, add_lineage
 from voltlake.operators.ledger import SUCCESS, new_files
 from voltlake.plans.datasets import DatasetSpec, bronze_name
-from voltlake.plans.state import JobState, now, unrecorded_sources
+from voltlake.plans.state import JobState, unrecorded_sources
 from voltlake.sources.tables import shared_dir
 from voltlake.sources.readers import list_files, missing_header_columns, read_csv_by_header, scan_parquet_grouped
 
@@ -46,6 +45,10 @@ class BronzeResult:
     repaired_files: int = 0
     error: str | None = None
     new_paths: list[str] = field(default_factory=list)
+    # The rows this run appended, as the plan that produced them: a pure
+    # function of the new files' content, so it can be re-read without
+    # listing the (possibly large) bronze table.
+    batch: DataFrame | None = None
 
 
 def bronze_table_schema(spec: DatasetSpec) -> StructType:
@@ -150,6 +153,8 @@ def run_bronze(spark: SparkSession, spec: DatasetSpec, raw_dir: str, state: JobS
             obs = Observation(f"bronze_{spec.name}_{run_id}")
             lake.append(bronze_name(spec), batch, partition_columns(spec), obs, [F.count(F.lit(1)).alias("rows")])
             result.rows = int(obs.get.get("rows", 0))
+            result.batch = batch.select(*[f.name for f in spec.bronze_schema.fields], "source_file",
+                                        "ingestion_timestamp")
             entries = new.select(
                 F.lit(spec.bronze_job).alias("job_name"), "file_path",
                 F.lit(run_time).cast("timestamp_ntz").alias("ingestion_time"), F.lit(SUCCESS).alias("status"),

@@ -9,16 +9,15 @@ single scan.
 from __future__ import annotations
 
 import sys
-
 from functools import reduce
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltlake.functions import normalize_path
-from pyspark import cloudpickle
 
 # The per-batch functions below run in Python workers, which need not have
 # this package installed; ship this module's code with the tasks.
@@ -109,14 +108,14 @@ def read_csv_by_header(spark: SparkSession, files: DataFrame, paths: list[str],
 
 
 def missing_header_columns(files: DataFrame, columns: list[str], sep: str = ";") -> list[tuple[str, str]]:
-    """(file, column) pairs where a file's header lacks a required column;
-    collected only when non-empty (one row per offending file)."""
+    """(file, column) pairs where a file's header lacks a required column
+    (one row per offending file reaches the driver, to name them)."""
     heads = csv_headers(files).select(
         "file_path", F.transform(F.split(F.lower("header"), sep, -1), F.trim).alias("names")
     )
     exprs = [F.when(~F.array_contains("names", c.lower()), F.lit(c)) for c in columns]
     bad = heads.select("file_path", F.array_compact(F.array(*exprs)).alias("missing")).where(F.size("missing") > 0)
-    return [(r["file_path"], m) for r in bad.limit(100).collect() for m in r["missing"]]
+    return [(r["file_path"], m) for r in bad.collect() for m in r["missing"]]
 
 
 def _footers(batches):
