@@ -18,23 +18,33 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def _plain_local(path: str) -> str:
+    """``file:/x`` and ``file:///x`` as ``/x``; other URIs unchanged."""
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+        while path.startswith("//"):
+            path = path[1:]
+    return path.rstrip("/")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job tables.
 
-    Taken from ``spark.checkpoint.dir``. Only a local session without that
-    setting gets a fresh folder of its own; on a cluster the setting is
-    required, because a machine-local folder is invisible to other executors.
+    Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set
+    on the context). Only a local session without either gets a fresh folder
+    of its own; on a cluster the setting is required, because a machine-local
+    folder is invisible to other executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+        return _plain_local(configured)
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return _plain_local(current)
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    path = tempfile.mkdtemp(prefix="voltlake-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="voltlake-"))
+    return _plain_local(spark.sparkContext.getCheckpointDir())
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
