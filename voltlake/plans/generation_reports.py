@@ -8,6 +8,7 @@ aggregation before its shuffle, and windows only run over reduced rows
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from voltlake.operators.conform import generation_readings
 from voltlake.operators.ledger import data_files
 from voltlake.operators.series import consecutive_runs
 from voltlake.plans.load_reports import _TRIM
-from voltlake.sources.tables import read_input
+from voltlake.sources.tables import fresh_dir, read_input, shared_dir
 
 _READINGS_SQL = """
   SELECT * FROM generation_rows
@@ -217,7 +218,51 @@ def merge_latest(curated: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return latest_per_key(staged)
 
 
-def merge_generation_latest(spark: SparkSession, root: str) -> DataFrame:
+CURATED_COLUMNS = ["id_ons", "din_instante", "nom_usina", "id_subsistema", "nom_tipocombustivel", "val_geracao",
+                   "source_file", "modified_at", "versions"]
+
+
+def _latest_version(spark: SparkSession, table_path: str) -> int | None:
+    try:
+        row = spark.read.parquet(table_path).agg(F.max("version").alias("v")).first()
+    except AnalysisException:
+        return None
+    return row["v"]
+
+
+def upsert_curated(spark: SparkSession, table_path: str, incoming: DataFrame) -> DataFrame:
+    """Upsert generation versions into a curated table at ``table_path``.
+
+    Copy-on-write: the current version is read, merged with ``incoming`` by
+    key (no key is ever deleted) and written as the next ``version=n``
+    partition in one pass; readers take the latest version. Files already
+    merged (recorded in ``_files`` beside the table) are skipped, so merging
+    the same files again changes nothing. Returns the latest version.
+    """
+    shared_dir(spark)
+    files_path = f"{table_path}/_files"
+    current = _latest_version(spark, table_path)
+    if current is not None:
+        merged_files = spark.read.parquet(files_path)
+        incoming = incoming.join(merged_files, incoming["source_file"] == merged_files["merged_file"], "left_anti")
+    new_files = incoming.select(F.col("source_file").alias("merged_file")).distinct().checkpoint()
+    if current is not None and new_files.isEmpty():
+        return spark.read.parquet(table_path).where(F.col("version") == current).select(*CURATED_COLUMNS)
+    existing = None
+    if current is not None:
+        existing = spark.read.parquet(table_path).where(F.col("version") == current).select(*CURATED_COLUMNS)
+    merged = merge_latest(existing, incoming)
+    version = 0 if current is None else current + 1
+    (merged.select(*CURATED_COLUMNS).withColumn("version", F.lit(version))
+     .write.mode("append").partitionBy("version").parquet(table_path))
+    new_files.write.mode("append").parquet(files_path)
+    return spark.read.parquet(table_path).where(F.col("version") == version).select(*CURATED_COLUMNS)
+
+
+def merge_generation_latest(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Latest generation value per plant and hour, upserted into a curated
+    table (a fresh one under the shared folder unless ``table_path`` names
+    an existing table)."""
     listing = data_files(read_input(spark, root, "raw_files"), "generation").select(
         "file_path", "modified_at"
     )
@@ -230,7 +275,8 @@ def merge_generation_latest(spark: SparkSession, root: str) -> DataFrame:
             "nom_tipocombustivel", "val_geracao", F.col("file_path").alias("source_file"), "modified_at",
         )
     )
-    return merge_latest(None, rows).drop("modified_at")
+    target = table_path or f"{fresh_dir(spark, 'curated-generation')}/generation_latest"
+    return upsert_curated(spark, target, rows).drop("modified_at")
 
 
 MERGE_GENERATION_LATEST_SQL = f"""
@@ -268,16 +314,19 @@ def quarantine_reason(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def quarantine_generation_rows(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_reason(read_input(spark, root, "generation_rows")).select(
-        "file_path", "din_instante", "id_ons", "val_geracao", "reason"
-    )
-
-
 def write_quarantine_split(df: DataFrame, path: str) -> None:
     """One pass, one write: rows land under ``reason=ok`` (onward) or under
     their rule's partition (the quarantine)."""
-    quarantine_reason(df).write.mode("append").partitionBy("reason").parquet(path)
+    quarantine_reason(df).hint("rebalance", "reason").write.mode("append").partitionBy("reason").parquet(path)
+
+
+def quarantine_generation_rows(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Every raw generation row with its reason, after writing the split:
+    ``reason=ok`` holds the rows that go onward, every other ``reason=`` the
+    quarantine (a fresh table under the shared folder unless given)."""
+    target = table_path or f"{fresh_dir(spark, 'quarantine-generation')}/generation_checked"
+    write_quarantine_split(read_input(spark, root, "generation_rows"), target)
+    return spark.read.parquet(target).select("file_path", "din_instante", "id_ons", "val_geracao", "reason")
 
 
 QUARANTINE_GENERATION_ROWS_SQL = """
