@@ -122,3 +122,8 @@ def results_frame(spark: SparkSession, results: list[StageResult]) -> DataFrame:
         [(r.dataset, r.stage, r.status, r.rows) for r in results],
         "dataset string, stage string, status string, rows bigint",
     )
+
+
+def exit_status(results: list[StageResult]) -> int:
+    """Process exit status of a refresh: 1 when any stage failed, else 0."""
+    return 1 if any(r.status != SUCCESS for r in results) else 0
