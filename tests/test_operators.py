@@ -187,3 +187,36 @@ def test_upsert_curated_is_idempotent_and_order_free(spark, scratch):
 
     assert rows_of(one) == [("P1", "nan", "f2", 3), ("P2", "None", "f3", 1)]
     assert rows_of(two) == rows_of(one) == rows_of(again)
+
+
+def _glob_matches(glob: str, name: str) -> bool:
+    import fnmatch
+
+    assert glob.startswith("{") and glob.endswith("}")
+    return any(fnmatch.fnmatchcase(name, alt) for alt in glob[1:-1].split(","))
+
+
+@pytest.mark.parametrize("start", ["2024-06", "2024-01", "2024-10", "2024-12", "1999-09", "2009-12", "2099-01"])
+def test_months_from_glob_matches_exactly_later_months(start):
+    from voltlake.plans.tables import months_from_glob
+
+    glob = months_from_glob(start)
+    months = [f"{y:04d}-{m:02d}" for y in range(1990, 2120) for m in range(1, 13)]
+    assert [mo for mo in months if _glob_matches(glob, mo)] == [mo for mo in months if mo >= start]
+
+
+def test_read_since_lists_only_later_months(spark, scratch):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from voltlake.plans.tables import Lake
+
+    lake = Lake(spark, scratch)
+    schema = StructType([StructField("v", StringType()), StructField("id_subsistema", StringType()),
+                         StructField("event_month", StringType())])
+    lake.ensure("t", schema)
+    rows = [(f"r{i}", sub, month) for i, (sub, month) in enumerate(
+        [("SE", "2023-12"), ("SE", "2024-05"), ("SE", "2024-06"), (" ne ", "2024-11"), ("SE", "2025-01"), (None, "2026-02")])]
+    lake.append("t", spark.createDataFrame(rows, schema), ("id_subsistema", "event_month"))
+    got = Counter((r["id_subsistema"], r["event_month"]) for r in lake.read_since("t", ("id_subsistema",), "2024-06").collect())
+    assert got == Counter([("SE", "2024-06"), (" ne ", "2024-11"), ("SE", "2025-01"), (None, "2026-02")])
+    assert lake.read_since("t", ("id_subsistema",), "2030-01").count() == 0

@@ -36,10 +36,11 @@ def reconcile_mark(spark: SparkSession, spec: DatasetSpec, state: JobState, at:
     if not lake.exists(silver_name(spec)):
         return None
     mark = state.current_mark(spec.silver_job)
-    silver = lake.read(silver_name(spec))
-    if mark is not None:
-        # Only months at or after the mark can raise it: prune the rest.
-        silver = silver.where(F.col("event_month") >= F.lit(mark.strftime("%Y-%m")))
+    if mark is None:
+        silver = lake.read(silver_name(spec))
+    else:
+        # Only months at or after the mark can raise it: the rest are not listed.
+        silver = lake.read_since(silver_name(spec), spec.partition_columns, mark.strftime("%Y-%m"))
     top = silver.agg(F.max(spec.event_time).alias("m")).first()["m"]
     if top is None or (mark is not None and top <= mark):
         return None

@@ -20,6 +20,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def months_from_glob(month: str) -> str:
+    """A Hadoop glob matching every ``yyyy-MM`` at or after ``month``.
+
+    Later months of the same year, then every later year digit by digit
+    (e.g. from ``2024-06``: ``2024-0[6-9]``, ``2024-1[0-2]``, ``202[5-9]-??``,
+    ``20[3-9]?-??``, ``2[1-9]??-??``, ``[3-9]???-??``).
+    """
+    year, mon = int(month[:4]), int(month[5:7])
+    ys = f"{year:04d}"
+    alts = [f"{ys}-0[{mon}-9]", f"{ys}-1[0-2]"] if mon <= 9 else [f"{ys}-1[{mon - 10}-2]"]
+    for i, ch in enumerate(ys):
+        if ch != "9":
+            alts.append(ys[:i] + f"[{int(ch) + 1}-9]" + "?" * (3 - i) + "-??")
+    return "{" + ",".join(alts) + "}"
+
+
 @dataclass
 class Lake:
     """A root folder holding named tables, e.g. on shared storage."""
@@ -58,6 +74,26 @@ class Lake:
             raise LookupError(f"table {name!r} does not exist under {self.root}")
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def read_since(self, name: str, identity: tuple[str, ...], month: str) -> DataFrame:
+        """Rows of partitions whose ``event_month`` is ``month`` or later.
+
+        The months are selected by a path glob, so folders of earlier months
+        are never listed: on a table with decades of monthly partitions an
+        incremental read lists only the recent ones. ``identity`` names the
+        partition columns above ``event_month``.
+        """
+        schema = self.schema(name)
+        if schema is None:
+            raise LookupError(f"table {name!r} does not exist under {self.root}")
+        base = self.path(name)
+        pattern = "/".join([base, *[f"{c}=*" for c in identity], f"event_month={months_from_glob(month)}"])
+        try:
+            return self.spark.read.schema(schema).option("basePath", base).parquet(pattern)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return self.spark.createDataFrame([], schema)
+
     def append(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (),
                observation: Observation | None = None, metrics=()) -> None:
         """Append matching columns by name, laid out by the partition columns.
