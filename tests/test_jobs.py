@@ -156,3 +156,19 @@ def test_download_lands_files_atomically_and_reports_failures(spark, scratch):
     assert landed == ["feed_2020.csv", "feed_2022.csv"]
     with open(f"{scratch}/lake/raw/f/feed_2022.csv", "rb") as f:
         assert f.read() == b"x" * 5000
+
+
+def test_ensure_inferred_table(spark, scratch):
+    from voltlake.plans.tables import ensure_inferred_table
+
+    lake = Lake(spark, f"{scratch}/lake")
+    os.makedirs(f"{scratch}/empty")
+    assert ensure_inferred_table(lake, "t0", f"{scratch}/empty", "csv") is False and not lake.exists("t0")
+    _write_csv(f"{scratch}/raw/a.csv", "id_subsistema;val", ["SE;1.5", "NE;2"])
+    assert ensure_inferred_table(lake, "t", f"{scratch}/raw", "csv") is True
+    assert [f.name for f in lake.schema("t").fields] == [
+        "id_subsistema", "val", "ingestion_timestamp", "source_file", "event_month"]
+    assert lake.schema("t")["val"].dataType.simpleString() == "double"
+    assert ensure_inferred_table(lake, "t", f"{scratch}/raw", "csv") is False
+    with pytest.raises(ValueError):
+        ensure_inferred_table(lake, "t2", f"{scratch}/raw", "xml")

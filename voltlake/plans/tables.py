@@ -114,3 +114,25 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+
+
+def ensure_inferred_table(lake: Lake, name: str, folder: str, fmt: str,
+                          partition_columns: tuple[str, ...] = ("event_month",)) -> bool:
+    """Create ``name`` from the schema inferred over a raw folder (plus the
+    lineage and partition columns) unless it exists.
+
+    An empty folder creates nothing (no schema from nothing); an unknown
+    format raises. Returns True when the table was created.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from voltlake.sources.schema_infer import infer_schema
+
+    if lake.exists(name):
+        return False
+    inferred = infer_schema(lake.spark, folder, fmt)
+    if inferred is None:
+        return False
+    known = {f.name for f in inferred.fields}
+    extra = [StructField(c, StringType()) for c in partition_columns if c not in known]
+    return lake.ensure(name, StructType(list(inferred.fields) + extra))
