@@ -96,7 +96,8 @@ class JobState:
         return latest.unionByName(events.where(F.col("run_id").isNull()))
 
     def last_run_status(self, job: str) -> str | None:
-        """Status of the job's latest run before the current one, if any."""
+        """Status of the job's latest run (called before a run starts, this
+        is the previous run), or None for a job that never ran."""
         row = (
             self.runs().where(F.col("job_name") == job)
             .orderBy(F.col("start_time").desc(), F.col("run_id").desc_nulls_last())
