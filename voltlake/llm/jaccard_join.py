@@ -46,6 +46,8 @@ FAN_IN = 128
 SUFFIX_PARTS = 64
 #: How many hubs a class meets per shingle in the second step.
 HUBS = 32
+#: Up to so many ids (16 MB) are sent to all tasks; more are joined by a shuffle.
+SENT_IDS = 1 << 20
 #: Parities of the shingles in 512 cells, by which sets that differ much are told.
 BITMAP = tuple(f"bits{i}" for i in range(8))
 FIELDS = ("n", "first", *BITMAP)
@@ -114,17 +116,17 @@ def _bitmap(found: np.ndarray) -> np.ndarray:
     return np.packbits(cells.astype(np.uint8)).view(np.int64)
 
 
-def ordered_sets(docs: DataFrame, counts: np.ndarray, whole: bool) -> DataFrame:
+def ordered_sets(docs: DataFrame, counts: np.ndarray, part: str) -> DataFrame:
     """Per row of ``docs`` (``doc_id, text``): ``n`` (size of its set), ``class``
     (equal for equal sets), its bitmap and ``shingles``, little-endian numbers
-    with the rare ones first: all of them, or those that can decide about a
-    link."""
+    with the rare ones first. ``part`` says which: ``all``, ``none``, or those that
+    can ``decide`` about a link."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, sizes, kept, bits = [], [], [], []
             for found in _sets(batch):
                 s = _ordered(found, counts)
-                keep = len(s) if whole else len(s) - -(-len(s) * SIMILAR // OF) + (len(s) > 0)
+                keep = {"all": len(s), "none": 0}.get(part, len(s) - -(-len(s) * SIMILAR // OF) + (len(s) > 0))
                 names.append(mix(np.sum(mix(s), keepdims=True) + np.uint64(len(s)))[0])
                 sizes.append(len(s))
                 kept.append(s[:keep].tobytes())
@@ -186,13 +188,22 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["src", "dst"]).filter(pa.array(yes, pa.bool_()))
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``src, dst``) that are similar enough."""
+def _links(docs: DataFrame, counts: np.ndarray, classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (``src, dst``) that are similar enough. Only the texts of
+    classes in a pair are read as sets again."""
+    wanted = pairs.select(F.col("src").alias("class")).unionByName(pairs.select(F.col("dst").alias("class"))).distinct()
+    ids = classes.select("class", "doc_id").join(wanted, "class", "left_semi").checkpoint()
+    if ids.count() <= SENT_IDS:
+        ids = F.broadcast(ids)
+    texts = docs.join(ids.select("doc_id"), "doc_id", "left_semi")
+    sets = ordered_sets(texts, counts, "all").join(ids, ["doc_id", "class"], "left_semi").select(
+        "class", "shingles"
+    ).checkpoint()
     left = sets.select(F.col("class").alias("src"), F.col("shingles").alias("a_set"))
     right = sets.select(F.col("class").alias("dst"), F.col("shingles").alias("b_set"))
     return pairs.join(left, "src").join(right, "dst").select("src", "dst", "a_set", "b_set").mapInArrow(
         _verify, "src long, dst long"
-    )
+    ).checkpoint()
 
 
 def _pair(a: Column, b: Column) -> list[Column]:
@@ -210,75 +221,69 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     counts = shingle_counts(docs)
-    first = ordered_sets(docs, counts, whole=False).checkpoint()
+    first = ordered_sets(docs, counts, "none").drop("shingles").checkpoint()
     classes = first.where("n > 0").groupBy("class").agg(
         *[F.min(c).alias(c) for c in ("doc_id", "n", *BITMAP)]
     ).checkpoint()
 
-    one = first.join(classes.select("class", "doc_id"), ["class", "doc_id"], "left_semi")
+    # One text of each class.
+    one = ordered_sets(docs, counts, "decide").select("doc_id", "class", "shingles").join(
+        classes.select("class", "doc_id"), ["class", "doc_id"], "left_semi"
+    )
     records = one.select("class", "shingles").mapInArrow(_explode, "shingle long, class long, place int")
     same = Window.partitionBy("shingle")
     shared = records.withColumn("members", F.count(F.lit(1)).over(same)).where("members > 1").checkpoint()
+    central = shared.groupBy("class").agg(F.sum("members").alias("shares"), F.min("place").alias("first")).checkpoint()
+    facts = central.drop("shares").join(classes.select("class", "n", *BITMAP), "class").checkpoint()
     # Little-edited copies share most; they make the best hubs.
-    central = shared.groupBy("class").agg(F.sum("members").alias("shares"), F.min("place").alias("first")).join(
-        classes.select("class", "n", *BITMAP), "class"
-    )
-    shared = shared.drop("members", "place").join(central, "class")
-    ranked = shared.withColumn(
+    ranked = shared.select("shingle", "class").join(central.select("class", "shares"), "class").withColumn(
         "rank", F.row_number().over(same.orderBy(F.col("shares").desc(), "class"))
-    )
-    hubs = ranked.where(F.col("rank") <= HUBS).groupBy("shingle").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "class", *FIELDS))).alias("hubs")
-    ).checkpoint()
-    shared = shared.join(hubs.select("shingle", F.get("hubs", F.lit(0)).alias("hub")), "shingle").drop("shares").checkpoint()
-
-    def side(prefix: str) -> dict[str, Column]:
-        return {c: F.col(prefix + c) for c in FIELDS}
-
-    with_hub = shared.where((F.col("class") != F.col("hub.class")) & _may_link(side(""), side("hub."))).select(
-        *_pair(F.col("class"), F.col("hub.class"))
-    ).distinct().checkpoint()
-    # Sets of the classes that share a shingle with another one.
-    involved = classes.join(shared.select("class").distinct(), "class", "left_semi").select("doc_id", "class")
-    texts = docs.join(involved.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = ordered_sets(texts, counts, whole=True).join(involved, ["doc_id", "class"], "left_semi").dropDuplicates(
-        ["class"]
-    ).select("class", "shingles").checkpoint()
-    links = _links(with_hub, sets).checkpoint()
-    nodes = involved.select(F.col("class").alias("node"))
+    ).select("shingle", "class", "rank").checkpoint()
+
+    def may_link(pairs: DataFrame) -> DataFrame:
+        a, b = (facts.select(F.col("class").alias(key), *[F.col(c).alias(f"{key}_{c}") for c in FIELDS]) for key in ("src", "dst"))
+        return pairs.join(a, "src").join(b, "dst").where(
+            _may_link({c: F.col(f"src_{c}") for c in FIELDS}, {c: F.col(f"dst_{c}") for c in FIELDS})
+        ).select("src", "dst")
+
+    hub = ranked.where("rank = 1").select("shingle", F.col("class").alias("hub"))
+    with_hub = may_link(ranked.join(hub, "shingle").where(F.col("class") != F.col("hub")).select(
+        *_pair(F.col("class"), F.col("hub"))
+    ).distinct()).checkpoint()
+    links = _links(docs, counts, classes, with_hub)
+    nodes = facts.select(F.col("class").alias("node"))
     groups = connected_components(nodes, links)
 
     def apart() -> tuple[DataFrame, DataFrame]:
         """Records with their component, and those outside their hub's."""
-        placed = shared.join(groups.withColumnRenamed("node", "class"), "class")
-        main = groups.select(F.col("node").alias("hub_class"), F.col("component").alias("main"))
-        placed = placed.join(main, F.col("hub.class") == F.col("hub_class")).drop("hub", "hub_class")
-        return placed, placed.where(F.col("component") != F.col("main"))
+        placed = ranked.join(groups.withColumnRenamed("node", "class"), "class")
+        main = placed.where("rank = 1").select("shingle", F.col("component").alias("main"))
+        return placed, placed.join(main, "shingle").where(F.col("component") != F.col("main"))
 
     # Outsiders meet more hubs; what a class shares with one is listed once.
-    near = apart()[1].join(hubs, "shingle").select("class", F.transform(F.filter(
-        "hubs", lambda h: (h["class"] != F.col("class")) & _may_link(side(""), {c: h[c] for c in FIELDS})
-    ), lambda h: h["class"]).alias("others")).groupBy("class").agg(
-        F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
+    hubs = ranked.where(F.col("rank") <= HUBS).groupBy("shingle").agg(F.sort_array(F.collect_list("class")).alias("hubs"))
+    near = apart()[1].join(hubs, "shingle").groupBy("class").agg(
+        F.array_distinct(F.flatten(F.collect_set("hubs"))).alias("others")
     )
-    with_more = near.select("class", F.explode("others").alias("other")).select(
+    with_more = may_link(near.select("class", F.explode("others").alias("other")).where("class <> other").select(
         *_pair(F.col("class"), F.col("other"))
-    ).distinct().join(with_hub, ["src", "dst"], "left_anti").checkpoint()
-    found = _links(with_more, sets).checkpoint()
-    if not found.isEmpty():
-        links = links.unionByName(found)
+    ).distinct().join(with_hub, ["src", "dst"], "left_anti")).checkpoint()
+    if not with_more.isEmpty() and not (more := _links(docs, counts, classes, with_more)).isEmpty():
+        links = links.unionByName(more)
         groups = connected_components(nodes, links)
 
+    # Whatever is still apart from its hub meets all others of its shingle.
     placed, outside = apart()
-    a, b = outside.alias("a"), placed.alias("b")
+    a = outside.join(facts, "class").alias("a")
+    b = placed.join(outside.select("shingle").distinct(), "shingle", "left_semi").join(facts, "class").alias("b")
     rest = a.join(b, F.col("a.shingle") == F.col("b.shingle")).where(
-        (F.col("a.component") != F.col("b.component")) & _may_link(side("a."), side("b."))
+        (F.col("a.component") != F.col("b.component"))
+        & _may_link({c: F.col(f"a.{c}") for c in FIELDS}, {c: F.col(f"b.{c}") for c in FIELDS})
     ).select(*_pair(F.col("a.class"), F.col("b.class"))).distinct().join(
         with_hub.unionByName(with_more), ["src", "dst"], "left_anti"
-    )
-    found = _links(rest, sets).checkpoint()
-    if not found.isEmpty():
-        groups = connected_components(nodes, links.unionByName(found))
+    ).checkpoint()
+    if not rest.isEmpty() and not (more := _links(docs, counts, classes, rest)).isEmpty():
+        groups = connected_components(nodes, links.unionByName(more))
 
     named = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
         "class", "doc_id", F.coalesce("component", "class").alias("component")
