@@ -15,6 +15,8 @@ from voltlake.functions.columns import (
     parse_decimal,
     strip_ws,
     usable_measure,
+    utc_instant,
+    zoneless,
 )
 
 __all__ = [
@@ -28,4 +30,6 @@ __all__ = [
     "parse_decimal",
     "strip_ws",
     "usable_measure",
+    "utc_instant",
+    "zoneless",
 ]

@@ -8,6 +8,8 @@ with ``.`` as separator; anything else becomes NULL without dropping the row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,17 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DAY_OR_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
+def zoneless(value: dt.datetime | str) -> Column:
+    """A zoneless time as a literal. Its text is passed on, because a datetime
+    would be read in the zone of the host or session."""
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def utc_instant(value: dt.datetime | str) -> Column:
+    """A UTC clock reading as an instant, whatever the session's zone."""
+    return F.lit(f"{value}+00:00").cast("timestamp")
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

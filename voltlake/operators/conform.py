@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType, TimestampNTZType
 
-from voltlake.functions import norm_id, parse_day_or_instant, parse_decimal, strip_ws
+from voltlake.functions import norm_id, parse_day_or_instant, parse_decimal, strip_ws, utc_instant, zoneless
 
 
 class MissingColumnsError(ValueError):
@@ -68,7 +68,7 @@ def add_lineage(df: DataFrame, run_time, source_file: Column | None = None) -> D
     src = source_file if source_file is not None else F.col("_metadata.file_path")
     return df.withColumns({
         "source_file": src,
-        "ingestion_timestamp": F.lit(run_time).cast("timestamp"),
+        "ingestion_timestamp": utc_instant(run_time),
     })
 
 
@@ -76,7 +76,7 @@ def after_watermark(df: DataFrame, ts: Column, mark) -> DataFrame:
     """Rows strictly after the mark (NULL times drop out); every row when no mark."""
     if mark is None:
         return df
-    return df.where(ts > F.lit(mark).cast("timestamp_ntz"))
+    return df.where(ts > zoneless(mark))
 
 
 def load_readings(load_rows: DataFrame) -> DataFrame:

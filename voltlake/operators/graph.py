@@ -28,7 +28,7 @@ def star_edges(memberships: DataFrame, key: str, node: str) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` where component is the smallest node reachable.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``
@@ -39,7 +39,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct().checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         msgs = both.join(labels, both["dst"] == labels["node"]).select(
             both["src"].alias("node"), labels["label"]
         )
@@ -63,6 +63,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.functions import is_data_file, normalize_path
+from voltlake.functions import is_data_file, normalize_path, zoneless
 
 SUCCESS = "SUCCESS"
 
@@ -142,7 +142,7 @@ def ledger_entries(new: DataFrame, job_name: str, run_time) -> DataFrame:
     return new.select(
         F.lit(job_name).alias("job_name"),
         "file_path",
-        F.lit(run_time).cast("timestamp_ntz").alias("ingestion_time"),
+        zoneless(run_time).alias("ingestion_time"),
         F.lit(SUCCESS).alias("status"),
         F.col("size_bytes").alias("file_size"),
         F.col("modified_at").alias("file_modified_at"),

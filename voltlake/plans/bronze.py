@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from voltlake.functions import event_month, normalize_path, parse_day_or_instant
+from voltlake.functions import event_month, normalize_path, parse_day_or_instant, utc_instant, zoneless
 from voltlake.operators.conform import MissingColumnsError, add_lineage
 from voltlake.operators.ledger import SUCCESS, new_files
 from voltlake.plans.datasets import DatasetSpec, bronze_name
@@ -110,7 +110,7 @@ def reconcile_ledger(spark: SparkSession, spec: DatasetSpec, state: JobState, br
                            "left").select(
         F.lit(spec.bronze_job).alias("job_name"),
         F.coalesce(listing["file_path"], missing["source_file"]).alias("file_path"),
-        F.lit(at).cast("timestamp_ntz").alias("ingestion_time"),
+        zoneless(at).alias("ingestion_time"),
         F.lit(SUCCESS).alias("status"),
         listing["size_bytes"].alias("file_size"),
         listing["modified_at"].alias("file_modified_at"),
@@ -157,7 +157,7 @@ def run_bronze(spark: SparkSession, spec: DatasetSpec, raw_dir: str, state: JobS
                                         "ingestion_timestamp")
             entries = new.select(
                 F.lit(spec.bronze_job).alias("job_name"), "file_path",
-                F.lit(run_time).cast("timestamp_ntz").alias("ingestion_time"), F.lit(SUCCESS).alias("status"),
+                zoneless(run_time).alias("ingestion_time"), F.lit(SUCCESS).alias("status"),
                 F.col("size_bytes").alias("file_size"), F.col("modified_at").alias("file_modified_at"),
             )
             state.record_files(entries)
@@ -182,5 +182,5 @@ def appended_rows(state: JobState, spec: DatasetSpec, run_time) -> DataFrame:
     """Rows a bronze run appended: its ``ingestion_timestamp`` is the run's."""
     t = state.lake.read(bronze_name(spec))
     cols = [f.name for f in spec.bronze_schema.fields] + ["source_file", "ingestion_timestamp"]
-    return t.where(F.col("ingestion_timestamp") == F.lit(run_time).cast("timestamp")).select(*cols)
+    return t.where(F.col("ingestion_timestamp") == utc_instant(run_time)).select(*cols)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from voltlake.operators.ledger import SUCCESS
 from voltlake.plans.bronze import BronzeFailed, reconcile_ledger, run_bronze
 from voltlake.plans.datasets import DatasetSpec, bronze_name
-from voltlake.plans.silver import SilverFailed, run_silver, silver_name
+from voltlake.plans.silver import SilverFailed, reconcile_mark, run_silver
 from voltlake.plans.state import JobState, now
 from voltlake.sources.fetch import download, filesystem_for
 from voltlake.sources.manifest import period_manifest, validate_feeds
@@ -29,25 +29,6 @@ from voltlake.sources.readers import list_files
 STATE_ROWS = "job_name string, kind string, value string"
 
 
-def reconcile_mark(spark: SparkSession, spec: DatasetSpec, state: JobState, at: dt.datetime | None = None):
-    """Raise the job's mark to silver's largest event time when silver holds
-    rows past it (their mark append was lost). Returns the new mark or None."""
-    lake = state.lake
-    if not lake.exists(silver_name(spec)):
-        return None
-    mark = state.current_mark(spec.silver_job)
-    if mark is None:
-        silver = lake.read(silver_name(spec))
-    else:
-        # Only months at or after the mark can raise it: the rest are not listed.
-        silver = lake.read_since(silver_name(spec), spec.partition_columns, mark.strftime("%Y-%m"))
-    top = silver.agg(F.max(spec.event_time).alias("m")).first()["m"]
-    if top is None or (mark is not None and top <= mark):
-        return None
-    state.append_mark(spec.silver_job, spec.mark_table_label, top, at)
-    return top
-
-
 def reconcile(spark: SparkSession, spec: DatasetSpec, state: JobState, raw_dir: str,
               at: dt.datetime | None = None) -> DataFrame:
     """Repair a dataset's state after an unfinished run; returns the state

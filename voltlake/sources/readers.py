@@ -39,7 +39,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         .select(
             F.col("path").alias("file_path"),
             F.col("length").alias("size_bytes"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+            F.to_utc_timestamp("modificationTime", F.current_timezone()).cast("timestamp_ntz").alias("modified_at"),
         )
     )
     return listed.where(F.col("size_bytes") > 0).withColumn(
@@ -64,7 +64,10 @@ def _first_lines(batches):
         for p in b["file_path"]:
             fs, local = _open_local_or_remote(p)
             with fs.open_input_stream(local) as f:
-                chunk = f.read(1 << 16)
+                chunk = more = f.read(1 << 16)
+                while more and b"\n" not in more:
+                    more = f.read(1 << 16)
+                    chunk += more
             line = chunk.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8-sig", errors="replace")
             heads.append(line)
         yield pd.DataFrame({"file_path": b["file_path"], "header": heads})
@@ -76,7 +79,7 @@ def csv_headers(files: DataFrame) -> DataFrame:
 
 
 def read_csv_by_header(spark: SparkSession, files: DataFrame, paths: list[str], columns: list[str],
-                       sep: str = ";", width: int = 32) -> DataFrame:
+                       sep: str = ";") -> DataFrame:
     """Read ``sep``-separated files with a header, matching fields to
     ``columns`` by header name (case ignored) file by file.
 
@@ -85,6 +88,11 @@ def read_csv_by_header(spark: SparkSession, files: DataFrame, paths: list[str],
     file, maps positions to names. Fields keep their text and padding; an
     empty field is NULL. Returns ``columns`` plus ``source_file``.
     """
+    heads = csv_headers(files).select(
+        normalize_path("file_path").alias("_key"),
+        F.split(F.lower(F.col("header")), sep, -1).alias("_names"),
+    )
+    width = heads.agg(F.max(F.size("_names"))).first()[0] or 1
     positional = StructType.fromDDL(", ".join(f"_c{i} string" for i in range(width)))
     data = (
         spark.read.schema(positional)
@@ -95,10 +103,6 @@ def read_csv_by_header(spark: SparkSession, files: DataFrame, paths: list[str],
         .csv(paths)
         .withColumn("source_file", F.col("_metadata.file_path"))
     )
-    heads = csv_headers(files).select(
-        normalize_path("file_path").alias("_key"),
-        F.split(F.lower(F.col("header")), sep, -1).alias("_names"),
-    )
     joined = data.join(heads, normalize_path(data["source_file"]) == heads["_key"])
     out = []
     for c in columns:

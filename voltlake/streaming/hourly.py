@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from voltlake.functions import norm_id, parse_decimal
+from voltlake.streaming.ingest import ANY_AGE
 
 def hour_instant(ts: str) -> Column:
     """The hour of a zoneless time as a UTC instant (for watermarks)."""
@@ -26,6 +27,14 @@ def hour_instant(ts: str) -> Column:
     return F.timestamp_seconds(F.floor(secs / 3600) * 3600)
 
 
+def hour_start(ts: str) -> Column:
+    """The hour of a zoneless time, zoneless as well."""
+    past = F.make_dt_interval(
+        mins=F.extract(F.lit("MINUTE"), ts).cast("int"), secs=F.extract(F.lit("SECOND"), ts)
+    )
+    return F.col(ts) - past
+
+
 def hourly_totals(readings: DataFrame, lateness: str = "48 hours") -> DataFrame:
     """Streaming aggregate: load per (subsystem, hour), finalised after
     ``lateness`` behind the largest event time seen."""
@@ -33,7 +42,7 @@ def hourly_totals(readings: DataFrame, lateness: str = "48 hours") -> DataFrame:
         readings.where(F.col("id_subsistema").isNotNull() & F.col("din_instante").isNotNull())
         .select(
             norm_id("id_subsistema").alias("id_subsistema"),
-            F.date_trunc("hour", "din_instante").alias("hour"),
+            hour_start("din_instante").alias("hour"),
             hour_instant("din_instante").alias("event_hour"),
             parse_decimal("val_cargaenergiahomwmed").alias("mw"),
         )
@@ -50,7 +59,7 @@ def start_hourly_totals(spark: SparkSession, source_dir: str, schema: StructType
                         checkpoint: str, file_glob: str | None = None, lateness: str = "48 hours",
                         available_now: bool = True) -> StreamingQuery:
     """Run :func:`hourly_totals` over Parquet files landing in ``source_dir``."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     totals = hourly_totals(reader.parquet(source_dir), lateness)
