@@ -181,17 +181,16 @@ def cutoffs(labelled: DataFrame, risk: float = RISK, error: float = ERROR) -> Da
     )
     own = Window.partitionBy("stratum", "measure")
     above = own.orderBy(F.col("step").desc())
-    strata = labelled.agg(F.count_distinct("stratum").alias("strata"))
+    tests = max(1, labelled.select("stratum").distinct().count()) * len(MEASURES)
     part = risk / len(MEASURES)
     # A cutoff at a step rejects what lies in the steps above it.
     scored = (
-        counted.join(F.broadcast(strata))  # one row
-        .withColumn("n", F.sum("good").over(own))
+        counted.withColumn("n", F.sum("good").over(own))
         .withColumn("good_above", F.sum("good").over(above) - F.col("good"))
         .withColumn("bad_above", F.sum("bad").over(above) - F.col("bad"))
         .withColumn("chance", binomial_tail(F.col("good_above"), F.col("n"), part))
         .withColumn("allowed", F.min(
-            (F.col("chance") <= F.lit(error) / (F.col("strata") * len(MEASURES))).cast("int")
+            (F.col("chance") <= error / tests).cast("int")
         ).over(above) == 1)
     )
     best = scored.where(F.col("allowed")).groupBy("stratum", "measure").agg(
