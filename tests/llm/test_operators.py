@@ -242,6 +242,13 @@ def test_mix_meets_targets(spark, odd, none):
     assert mixing.mix_sources(odd).count() == len(odd_rows()) and mixing.mix_sources(none).count() == 0
 
 
+def test_mix_of_a_few_long_documents(spark):
+    """Sources in which every document is long leave none to even out the rest."""
+    rows = [(i, "word " * (50 + i), None, f"s{i % 3}", None) for i in range(9)]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(mix) == 9 and all(0 <= r.copies <= 3 for r in mix)
+
+
 def test_targets_stop_at_three_times_the_size(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 5000), (None, 900)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}

@@ -179,7 +179,7 @@ def settle_long(rows: DataFrame) -> DataFrame:
     long = ends.select("source", F.explode(F.arrays_zip("docs", F.col("end.done").alias("taken"))).alias("x")).select(
         "source", "x.docs.row", "x.docs.order", "x.docs.size", F.col("x.taken").alias("share")
     )
-    shift = ends.select(F.col("source").alias("of"), (F.col("end.owed") / F.col("rest")).alias("shift"))
+    shift = ends.select(F.col("source").alias("of"), F.try_divide("end.owed", "rest").alias("shift"))
     others = rows.where(~F.col("long")).join(shift, F.col("source").eqNullSafe(F.col("of"))).select(
         "source", "row", "order", "size",
         F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("share") + F.col("shift"))).alias("share"),
