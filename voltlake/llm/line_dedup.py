@@ -64,8 +64,10 @@ def drop_shared_lines(
         row_key, F.explode(F.array_distinct(F.array_compact(F.transform(lines, hashed)))).alias("line")
     )
     shared = found.groupBy("line").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= min_documents)
+    # Dealt anew, the few shared lines have a measured size of their own, so that
+    # adaptive execution can send them to all tasks or split a very common line.
     to_drop = (
-        found.join(shared.select("line"), "line", "left_semi")
+        found.join(shared.select("line").repartition("line"), "line", "left_semi")
         .groupBy(row_key).agg(F.collect_set("line").alias(bad))
     )
     kept = F.filter(
