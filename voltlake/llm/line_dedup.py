@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from voltlake.llm.text import WHITE_SPACE, ascii_lower, spare_name
 from voltlake.sources.tables import read_input
 
+#: In how many places the rows of one line meet the list of shared lines.
+SPREAD = 16
+
 #: What ``repeated_lines_removed`` returns, for one table ``documents``.
 REPEATED_LINES_REMOVED_SQL = r"""
 WITH cut AS (
@@ -64,10 +67,11 @@ def drop_shared_lines(
         row_key, F.explode(F.array_distinct(F.array_compact(F.transform(lines, hashed)))).alias("line")
     )
     shared = found.groupBy("line").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= min_documents)
-    # Dealt anew, the few shared lines have a measured size of their own, so that
-    # adaptive execution can send them to all tasks or split a very common line.
+    # A very common line meets its entry in many places, not in one task.
+    entries = shared.select("line", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     to_drop = (
-        found.join(shared.select("line").repartition("line"), "line", "left_semi")
+        found.withColumn("part", F.pmod(F.spark_partition_id(), F.lit(SPREAD)))
+        .join(entries, ["line", "part"], "left_semi")
         .groupBy(row_key).agg(F.collect_set("line").alias(bad))
     )
     kept = F.filter(
