@@ -43,7 +43,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         msgs = both.join(labels, both["dst"] == labels["node"]).select(
             both["src"].alias("node"), labels["label"]
         )
-        spread = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label"))
+        # Each node brings its old label along, which tells whether it changed.
+        spread = (
+            labels.withColumn("old", F.col("label"))
+            .unionByName(msgs, allowMissingColumns=True)
+            .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        )
         a = spread.alias("a")
         b = spread.alias("b")
         jumped = (
@@ -51,16 +56,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select(
                 F.col("a.node").alias("node"),
                 F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+                F.col("a.old").alias("old"),
             )
             .checkpoint()
         )
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.drop("old")
+        if jumped.where("label <> old").isEmpty():
             break
     return labels.select("node", F.col("label").alias("component"))
