@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 
 from voltlake.operators.conform import MissingColumnsError, align_to_schema
 from voltlake.operators.graph import connected_components, star_edges
-from voltlake.operators.merge import merge_upsert
+from voltlake.operators.merge import merge_update_from, merge_upsert
 from voltlake.operators.quality import null_profile
 from voltlake.operators.series import consecutive_runs, missing_runs
 from voltlake.operators.sketches import approx_distinct, heavy_hitters
@@ -69,6 +69,22 @@ def test_merge_upsert_null_keys_never_match(spark):
     assert Counter(keyed_twice) == Counter([("a", 1), ("b", 20), ("c", 30)])
 
 
+def test_merges_reject_two_source_rows_for_one_key(spark):
+    target = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
+    source = spark.createDataFrame([("b", 20), ("b", 21)], "k string, v int")
+    for merge in (merge_upsert, merge_update_from):
+        with pytest.raises(Exception, match="two source rows"):
+            merge(target, source, ["k"]).collect()
+
+
+def test_merge_update_from_changes_matches_only(spark):
+    target = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), (None, 3, "z")], "k string, v int, w string")
+    source = spark.createDataFrame([("b", None), ("c", 30), (None, 40), (None, 41)], "k string, v int")
+    merged = merge_update_from(target, source, ["k"])
+    assert merged.columns == target.columns
+    assert Counter(tuple(r) for r in merged.collect()) == Counter([("a", 1, "x"), ("b", None, "y"), (None, 3, "z")])
+
+
 def test_consecutive_runs_and_gaps(spark):
     base = dt.datetime(2024, 1, 1)
     hours = [0, 1, 2, 5, 6, 9, 10, 11, 12]
@@ -189,6 +205,29 @@ def test_upsert_curated_is_idempotent_and_order_free(spark, scratch):
     assert rows_of(two) == rows_of(one) == rows_of(again)
 
 
+def test_upsert_curated_survives_a_stop_and_takes_republished_files(spark, scratch, monkeypatch):
+    from voltlake.plans import generation_reports as reports
+
+    def version(value, month):  # made-up publications of one file
+        return spark.createDataFrame(
+            [("P1", dt.datetime(2024, 1, 1, 5), "Usina", "SE", "Hidrica", value, "f1", dt.datetime(2025, month, 1))],
+            "id_ons string, din_instante timestamp_ntz, nom_usina string, id_subsistema string, "
+            "nom_tipocombustivel string, val_geracao double, source_file string, modified_at timestamp_ntz",
+        )
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    table = f"{scratch}/republished"
+    for value, month in ((10.0, 1), (99.0, 2)):
+        with monkeypatch.context() as m:
+            m.setattr(reports, "_finish_merge", stop)
+            with pytest.raises(RuntimeError):
+                reports.upsert_curated(spark, table, version(value, month))
+        merged = reports.upsert_curated(spark, table, version(value, month)).collect()
+        assert [(r["val_geracao"], r["versions"]) for r in merged] == [(value, month)]
+
+
 def _glob_matches(glob: str, name: str) -> bool:
     import fnmatch
 

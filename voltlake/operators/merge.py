@@ -7,7 +7,10 @@ keep an append-only log reduced to its current state on read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,18 +26,45 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column], columns:
     )
 
 
+def one_row_per_key(source: DataFrame, keys: list[str]) -> DataFrame:
+    """``source``, failing when it is read if two rows share a key.
+
+    A merge could not tell which of them counts. Keys with a NULL match
+    nothing, so they may repeat.
+    """
+    has_key = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    repeated = has_key & (F.col("_rows") > 1)
+    return source.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where(
+        F.when(repeated, F.raise_error("two source rows for one key of a merge").cast("boolean")).otherwise(True)
+    ).drop("_rows")
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Replace target rows whose key matches a source row; insert the rest.
 
     NULL keys never match: a target row with a NULL key is kept, and a source
-    row with one is inserted. The source must hold one row per key.
+    row with one is inserted. Two source rows for one key are an error.
+    """
+    match = reduce(and_, [target[k] == source[k] for k in keys])
+    kept = target.join(source, match, "left_anti")
+    return kept.unionByName(one_row_per_key(source, keys).select(*target.columns))
+
+
+def merge_update_from(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """Update target rows whose key matches a source row; insert nothing.
+
+    Every column of ``source`` that isn't a key replaces the target's, NULLs
+    included. Two source rows for one key are an error.
     """
-    cond = None
-    for k in keys:
-        c = target[k] == source[k]
-        cond = c if cond is None else cond & c
-    kept = target.join(source, cond, "left_anti")
-    return kept.unionByName(source.select(*target.columns))
+    new = [c for c in source.columns if c not in keys]
+    rows = one_row_per_key(source, keys).select(
+        *[F.col(k).alias(f"_key_{k}") for k in keys], F.struct(*new).alias("_new")
+    )
+    match = reduce(and_, [F.col(k) == F.col(f"_key_{k}") for k in keys])
+    return target.join(rows, match, "left").select(*[
+        F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c)
+        for c in target.columns
+    ])
 
 
 def merge_update(target: DataFrame, matches: Column, assignments: dict[str, Column]) -> DataFrame:

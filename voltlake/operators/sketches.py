@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.sources.tables import shared_dir
+
 # The per-batch functions below run in Python workers, which need not have
 # this package installed; ship this module's code with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,7 +72,9 @@ def heavy_hitters(df: DataFrame, key: str, k: int = 2000) -> DataFrame:
         yield pd.concat(out, ignore_index=True).astype({"cnt": "int64"})
 
     summaries = df.select(key).mapInPandas(summarise, f"{key} string, cnt bigint")
-    merged = summaries.groupBy(key).agg(F.sum("cnt").alias("est_rows"))
+    # Written down once, so that the total below doesn't read the rows again.
+    shared_dir(df.sparkSession)
+    merged = summaries.groupBy(key).agg(F.sum("cnt").alias("est_rows")).checkpoint()
     # A global aggregate is exactly one row, so broadcasting it is size-bounded.
     total = merged.where(F.col(key).isNull()).select(F.lit(1).alias("_one"), F.col("est_rows").alias("total"))
     return (

@@ -8,6 +8,8 @@ aggregation before its shuffle, and windows only run over reduced rows
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -222,41 +224,58 @@ CURATED_COLUMNS = ["id_ons", "din_instante", "nom_usina", "id_subsistema", "nom_
                    "source_file", "modified_at", "versions"]
 
 
-def _latest_version(spark: SparkSession, table_path: str) -> int | None:
+def _log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows at ``path``; none before the first write."""
     try:
-        row = spark.read.parquet(table_path).agg(F.max("version").alias("v")).first()
-    except AnalysisException:
-        return None
-    return row["v"]
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _finish_merge(spark: SparkSession, table_path: str, number: int, merge: str) -> None:
+    """Make a merge count: from now on readers take its rows."""
+    spark.createDataFrame([(number, merge)], "number long, merge string").coalesce(1).write.mode("append").parquet(
+        f"{table_path}/merges"
+    )
 
 
 def upsert_curated(spark: SparkSession, table_path: str, incoming: DataFrame) -> DataFrame:
     """Upsert generation versions into a curated table at ``table_path``.
 
-    Copy-on-write: the current version is read, merged with ``incoming`` by
-    key (no key is ever deleted) and written as the next ``version=n``
-    partition in one pass; readers take the latest version. Files already
-    merged (recorded in ``_files`` beside the table) are skipped, so merging
-    the same files again changes nothing. Returns the latest version.
+    Copy-on-write: the current rows are merged with ``incoming`` by key (no key
+    is ever deleted) and written to a folder of their own under ``rows``; then
+    come the files merged, under ``files``, and last one row in ``merges``. A merge
+    that stopped earlier has no such row, so what it wrote is ignored and the next
+    one starts from the state before it.
+
+    A file is known by its path and modification time: merging it again changes
+    nothing, while a republished file is merged anew, and its later rows win.
+    ``versions`` counts the rows of both publications. Returns the current rows.
     """
     shared_dir(spark)
-    files_path = f"{table_path}/_files"
-    current = _latest_version(spark, table_path)
-    if current is not None:
-        merged_files = spark.read.parquet(files_path)
-        incoming = incoming.join(merged_files, incoming["source_file"] == merged_files["merged_file"], "left_anti")
-    new_files = incoming.select(F.col("source_file").alias("merged_file")).distinct().checkpoint()
-    if current is not None and new_files.isEmpty():
-        return spark.read.parquet(table_path).where(F.col("version") == current).select(*CURATED_COLUMNS)
-    existing = None
-    if current is not None:
-        existing = spark.read.parquet(table_path).where(F.col("version") == current).select(*CURATED_COLUMNS)
-    merged = merge_latest(existing, incoming)
-    version = 0 if current is None else current + 1
-    (merged.select(*CURATED_COLUMNS).withColumn("version", F.lit(version))
-     .write.mode("append").partitionBy("version").parquet(table_path))
-    new_files.write.mode("append").parquet(files_path)
-    return spark.read.parquet(table_path).where(F.col("version") == version).select(*CURATED_COLUMNS)
+    merges = _log(spark, f"{table_path}/merges", "number long, merge string")
+    last = merges.agg(F.max("number").alias("number"), F.max_by("merge", "number").alias("merge")).first()
+    existing = None if last["merge"] is None else spark.read.parquet(f"{table_path}/rows/{last['merge']}")
+    done = _log(
+        spark, f"{table_path}/files", "merge string, merged_file string, merged_at timestamp_ntz"
+    ).join(merges, "merge", "left_semi")
+    incoming = incoming.join(
+        done, (F.col("source_file") == F.col("merged_file")) & F.col("modified_at").eqNullSafe(F.col("merged_at")),
+        "left_anti",
+    )
+    merge = uuid.uuid4().hex
+    new_files = incoming.select(
+        F.lit(merge).alias("merge"), F.col("source_file").alias("merged_file"), F.col("modified_at").alias("merged_at")
+    ).distinct().checkpoint()
+    if existing is not None and new_files.isEmpty():
+        return existing
+    rows_path = f"{table_path}/rows/{merge}"
+    merge_latest(existing, incoming).select(*CURATED_COLUMNS).write.parquet(rows_path)
+    new_files.write.mode("append").parquet(f"{table_path}/files")
+    _finish_merge(spark, table_path, (last["number"] or 0) + 1, merge)
+    return spark.read.parquet(rows_path)
 
 
 def merge_generation_latest(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
