@@ -1,8 +1,8 @@
 """Connected components over an edge DataFrame.
 
 Min-label propagation with pointer jumping: every node repeatedly takes the
-smallest label among itself and its neighbours, then the label of its label.
-Each round is a join and a grouped ``min``; the label table is checkpointed
+smallest label among itself, its neighbours and the node its label names.
+Each round is one join and a grouped ``min``; the label table is checkpointed
 to the shared checkpoint folder every round so the lineage stays short and a
 lost executor only repeats one round.
 """
@@ -40,27 +40,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ).distinct().checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
     while True:
-        msgs = both.join(labels, both["dst"] == labels["node"]).select(
-            both["src"].alias("node"), labels["label"]
+        # A node's own label counts as one more neighbour: the jump to the label
+        # of its label shares the join of the messages.
+        links = both.unionByName(
+            labels.where("label <> node").select(F.col("node").alias("src"), F.col("label").alias("dst"))
         )
+        msgs = links.join(labels.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), "label")
         # Each node brings its old label along, which tells whether it changed.
         spread = (
             labels.withColumn("old", F.col("label"))
             .unionByName(msgs, allowMissingColumns=True)
             .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        )
-        a = spread.alias("a")
-        b = spread.alias("b")
-        jumped = (
-            a.join(b, F.col("a.label") == F.col("b.node"), "left")
-            .select(
-                F.col("a.node").alias("node"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-                F.col("a.old").alias("old"),
-            )
             .checkpoint()
         )
-        labels = jumped.drop("old")
-        if jumped.where("label <> old").isEmpty():
+        labels = spread.drop("old")
+        if spread.where("label <> old").isEmpty():
             break
     return labels.select("node", F.col("label").alias("component"))
