@@ -254,15 +254,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     nodes = facts.select(F.col("class").alias("node"))
     groups = connected_components(nodes, links)
 
-    def apart() -> tuple[DataFrame, DataFrame]:
-        """Records with their component, and those outside their hub's."""
-        placed = ranked.join(groups.withColumnRenamed("node", "class"), "class")
-        main = placed.where("rank = 1").select("shingle", F.col("component").alias("main"))
-        return placed, placed.join(main, "shingle").where(F.col("component") != F.col("main"))
+    def placed(records: DataFrame) -> DataFrame:
+        return records.join(groups.withColumnRenamed("node", "class"), "class")
+
+    def apart(records: DataFrame) -> DataFrame:
+        """Those of ``records`` outside their hub's component."""
+        main = records.where("rank = 1").select("shingle", "class").join(
+            groups.withColumnRenamed("node", "class"), "class"
+        ).select("shingle", F.col("component").alias("main"))
+        return placed(records).join(main, "shingle").where(F.col("component") != F.col("main")).drop("main")
 
     # Outsiders meet more hubs; what a class shares with one is listed once.
+    outside = apart(ranked).checkpoint()
+    # Components only grow, so no other shingle can have outsiders later.
+    ranked = ranked.join(outside.select("shingle").distinct(), "shingle", "left_semi").checkpoint()
     hubs = ranked.where(F.col("rank") <= HUBS).groupBy("shingle").agg(F.sort_array(F.collect_list("class")).alias("hubs"))
-    near = apart()[1].join(hubs, "shingle").groupBy("class").agg(
+    near = outside.join(hubs, "shingle").groupBy("class").agg(
         F.array_distinct(F.flatten(F.collect_set("hubs"))).alias("others")
     )
     with_more = may_link(near.select("class", F.explode("others").alias("other")).where("class <> other").select(
@@ -271,11 +278,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     if not with_more.isEmpty() and not (more := _links(docs, counts, classes, with_more)).isEmpty():
         links = links.unionByName(more)
         groups = connected_components(nodes, links)
+        outside = apart(ranked).checkpoint()
 
     # Whatever is still apart from its hub meets all others of its shingle.
-    placed, outside = apart()
     a = outside.join(facts, "class").alias("a")
-    b = placed.join(outside.select("shingle").distinct(), "shingle", "left_semi").join(facts, "class").alias("b")
+    b = placed(ranked).join(outside.select("shingle").distinct(), "shingle", "left_semi").join(facts, "class").alias("b")
     rest = a.join(b, F.col("a.shingle") == F.col("b.shingle")).where(
         (F.col("a.component") != F.col("b.component"))
         & _may_link({c: F.col(f"a.{c}") for c in FIELDS}, {c: F.col(f"b.{c}") for c in FIELDS})
