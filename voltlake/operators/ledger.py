@@ -179,3 +179,47 @@ def ingestion_lag(raw_files: DataFrame, ledger: DataFrame, jobs: dict[str, str])
         F.avg(lag_hours).alias("avg_lag_hours"),
         F.max(lag_hours).alias("max_lag_hours"),
     )
+
+
+def fill_sizes(ledger: DataFrame, listing: DataFrame) -> DataFrame:
+    """``ledger`` with missing sizes and modification times of ingested files
+    taken from ``listing``.
+
+    A file modified after its ingestion is no longer what was ingested, so it
+    fills nothing. Two listed files for one ledger row are an error.
+    """
+    files = listing.groupBy(normalize_path("file_path").alias("_path")).agg(
+        F.collect_list(F.struct("modified_at", "size_bytes")).alias("_files")  # spellings of one path
+    )
+    gap = (F.col("status") == F.lit(SUCCESS)) & (F.col("file_size").isNull() | F.col("file_modified_at").isNull())
+    found = F.filter("_files", lambda f: f["modified_at"] <= F.col("ingestion_time"))
+    only = F.when(F.size(found) > 1, F.raise_error("two listed files for one ledger row")).otherwise(F.get(found, F.lit(0)))
+    fills = {"file_size": "size_bytes", "file_modified_at": "modified_at"}
+    filled = ledger.join(files, normalize_path(ledger["file_path"]) == files["_path"], "left").withColumn(
+        "_file", F.when(gap & F.col("_files").isNotNull(), only)
+    )
+    return filled.select(*[
+        F.coalesce(F.col(c), F.col("_file")[fills[c]]).alias(c) if c in fills else F.col(c) for c in ledger.columns
+    ])
+
+
+def ledger_differences(stored: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Files that only one of the bronze tables and their ledger knows.
+
+    ``stored`` has ``job_name, file_path, rows``: how many rows of a file the
+    job's table holds.
+    """
+    def side(df: DataFrame, stored_rows, ledger_rows) -> DataFrame:
+        return df.select("job_name", normalize_path("file_path").alias("path"),
+                         stored_rows.cast("long").alias("bronze_rows"), ledger_rows.cast("long").alias("ledger_rows"))
+
+    both = side(stored, F.col("rows"), F.lit(0)).unionByName(
+        side(ledger.where(F.col("status") == F.lit(SUCCESS)), F.lit(0), F.lit(1))
+    )
+    return both.groupBy("job_name", "path").agg(
+        F.sum("bronze_rows").alias("bronze_rows"), F.sum("ledger_rows").alias("ledger_rows")
+    ).where("bronze_rows = 0 OR ledger_rows = 0").select(
+        "job_name", "path",
+        F.when(F.col("ledger_rows") == 0, "not_in_ledger").otherwise("no_bronze_rows").alias("problem"),
+        "bronze_rows", "ledger_rows",
+    )

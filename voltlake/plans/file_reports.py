@@ -7,6 +7,8 @@ plain SQL over tables of the same names; the tests compare the two.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -290,3 +292,53 @@ SELECT file_path, feed_name,
             ELSE 'order' END AS kind
 FROM n
 """
+
+
+def backfill_ledger_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger with sizes and times that older rows lack, so that later
+    rewrites of those files are noticed."""
+    return L.fill_sizes(read_input(spark, root, "processed_files"), L.data_files(read_input(spark, root, "raw_files")))
+
+
+BACKFILL_LEDGER_SIZES_SQL = f"""
+SELECT p.job_name, p.file_path, p.ingestion_time, p.status,
+       coalesce(p.file_size, r.size_bytes) AS file_size,
+       coalesce(p.file_modified_at, r.modified_at) AS file_modified_at
+FROM processed_files p LEFT JOIN (SELECT * FROM raw_files WHERE {_DATA}) r
+  ON p.status = 'SUCCESS' AND (p.file_size IS NULL OR p.file_modified_at IS NULL)
+ AND {_NORM.format(c='r.file_path')} = {_NORM.format(c='p.file_path')} AND r.modified_at <= p.ingestion_time
+"""
+
+_TABLE_OF_FEED = {"ena": "ena_lines", "load": "load_rows", "generation": "generation_rows"}
+
+
+def bronze_ledger_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Per bronze job, files with stored rows that the ledger lacks and ledger
+    files without stored rows."""
+    listing = read_input(spark, root, "raw_files")
+    stored = reduce(DataFrame.unionByName, [
+        read_input(spark, root, table).groupBy("file_path").agg(F.count(F.lit(1)).alias("rows"))
+        .join(L.data_files(listing, feed).select("file_path"), "file_path", "left_semi")
+        .withColumn("job_name", F.lit(BRONZE_JOB_OF_FEED[feed]))
+        for feed, table in _TABLE_OF_FEED.items()
+    ])
+    ledger = read_input(spark, root, "processed_files").where(F.col("job_name").isin(*BRONZE_JOB_OF_FEED.values()))
+    return L.ledger_differences(stored, ledger)
+
+
+_STORED_SQL = " UNION ALL ".join(
+    f"SELECT '{BRONZE_JOB_OF_FEED[feed]}' AS job_name, file_path FROM {table} WHERE file_path IN "
+    f"(SELECT file_path FROM raw_files WHERE feed_name = '{feed}' AND {_DATA})"
+    for feed, table in _TABLE_OF_FEED.items()
+)
+BRONZE_LEDGER_CONSISTENCY_SQL = f"""
+WITH b AS (
+  SELECT job_name, {_NORM.format(c='file_path')} AS path, count(*) AS n FROM ({_STORED_SQL}) GROUP BY 1, 2
+), l AS (
+  SELECT job_name, {_NORM.format(c='file_path')} AS path, count(*) AS n FROM processed_files
+  WHERE status = 'SUCCESS' GROUP BY 1, 2
+)
+SELECT job_name, path, CASE WHEN l.n IS NULL THEN 'not_in_ledger' ELSE 'no_bronze_rows' END AS problem,
+       coalesce(b.n, 0) AS bronze_rows, coalesce(l.n, 0) AS ledger_rows
+FROM b FULL JOIN l USING (job_name, path) WHERE b.n IS NULL OR l.n IS NULL
+"""

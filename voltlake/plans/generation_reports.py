@@ -447,3 +447,37 @@ def plant_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     return comp.join(size, "component").select(
         F.col("node").alias("id_ons"), F.col("component").alias("group_id"), "group_size"
     )
+
+
+def plant_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """One row per physical plant: its ids are grouped as in
+    :func:`plant_identity_groups`, and each attribute has the value of most rows.
+
+    Case and surrounding space don't make a value another one; ``conflicts``
+    counts attributes with several values. Blank text is no value.
+    """
+    groups = plant_identity_groups(spark, root)
+    rows = read_input(spark, root, "generation_rows").where(F.col("id_ons").isNotNull())
+    # The few combinations of attributes are counted before they are unfolded.
+    combined = rows.groupBy(
+        strip_ws("id_ons").alias("id_ons"), *[strip_ws(a).alias(a) for a in PLANT_ATTRIBUTES]
+    ).agg(F.count(F.lit(1)).alias("n"))
+    spelled = combined.join(groups.select("id_ons", "group_id"), "id_ons").select("group_id", "n", F.explode(F.array(*[
+        F.struct(F.lit(a).alias("attribute"), F.col(a).alias("shown")) for a in PLANT_ATTRIBUTES
+    ])).alias("p")).select("group_id", "p.*", "n").where("shown <> ''").groupBy("group_id", "attribute", "shown").agg(
+        F.sum("n").alias("n")
+    )
+    values = spelled.groupBy("group_id", "attribute", F.lower("shown").alias("value")).agg(
+        F.sum("n").alias("n"), F.min(F.struct(-F.col("n"), "shown"))["shown"].alias("shown")
+    )
+    best = values.groupBy("group_id", "attribute").agg(
+        F.min(F.struct(-F.col("n"), "value", "shown"))["shown"].alias("shown"), F.count(F.lit(1)).alias("values")
+    )
+    wide = best.groupBy("group_id").agg(
+        *[F.max(F.when(F.col("attribute") == a, F.col("shown"))).alias(a) for a in PLANT_ATTRIBUTES],
+        F.count_if(F.col("values") > 1).alias("conflicts"),
+    )
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("plant_ids"))
+    return sizes.join(wide, "group_id", "left").select(
+        "group_id", "plant_ids", *PLANT_ATTRIBUTES, F.coalesce("conflicts", F.lit(0)).alias("conflicts")
+    )
