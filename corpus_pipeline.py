@@ -29,8 +29,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share."""
-    return drop_shared_lines(docs.select(*COLUMNS)).withColumn(
+    """Documents without the lines that ten or more different texts share. Copies
+    of a text are left to the next stage, which keeps one."""
+    return drop_shared_lines(docs.select(*COLUMNS), copies_count=False).withColumn(
         "n_chars", F.char_length("text").cast("long")
     ).select(*COLUMNS)
 

@@ -62,6 +62,16 @@ def test_shared_lines_keep_other_columns(spark, odd, none):
     assert line_dedup.drop_shared_lines(none).count() == 0
 
 
+def test_copies_of_a_text_keep_their_lines(spark):
+    """Twelve copies, some in other case or with other blanks, and a menu in ten other texts."""
+    rows = [(i, ("Menu\nonly here", "menu \n\nONLY here")[i % 2]) for i in range(12)]
+    rows += [(i, f"menu\nbody {i}") for i in range(20, 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: r.text.strip().lower() for r in line_dedup.drop_shared_lines(docs, copies_count=False).collect()}
+    assert kept == {i: "only here" for i in range(12)} | {i: f"body {i}" for i in range(20, 30)}
+    assert not any(r.text.strip() for r in line_dedup.drop_shared_lines(docs).where("doc_id < 12").collect())
+
+
 def shingle_set(text: str | None) -> set[tuple[str, ...]]:
     words = (text or "").lower().split()
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
