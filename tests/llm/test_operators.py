@@ -110,6 +110,19 @@ def test_links_on_odd_rows(odd, none):
     assert jaccard_join.without_near_duplicates(odd).columns == odd.columns
 
 
+def test_one_row_stays_per_group(spark):
+    """Rows loaded twice, an id used for two texts, near copies without an id, and
+    exact copies of which none has an id."""
+    rng = random.Random(11)
+    a, b, c, d, e = (prose(rng, 60) for _ in range(5))
+    rows = [(1, a), (2, b), (3, c), (3, d)] * 2 + [(None, a + " end"), (None, a + " end"), (4, d + " end")] + [(None, e)] * 3
+    docs = spark.createDataFrame([(i, t, "en", "s", None) for i, t in rows], DOCS)
+    kept = jaccard_join.without_near_duplicates(docs).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, a), (2, b), (3, c), (3, d), (None, e)])
+    found = {r.doc_id for r in jaccard_join.near_duplicates(docs).where("component_id = 1").collect()}
+    assert found == {1, None}
+
+
 def test_fingerprints_estimate_similarity(spark, odd):
     rng = random.Random(3)
     pairs = []
@@ -252,6 +265,16 @@ def test_mix_meets_targets(spark, odd, none):
     assert mixing.mix_sources(odd).count() == len(odd_rows()) and mixing.mix_sources(none).count() == 0
 
 
+def test_repeated_ids_are_mixed_row_by_row(spark):
+    """Half of the rows share one id, and some rows are equal throughout."""
+    rng = random.Random(12)
+    rows = [(i if i % 2 else 0, prose(rng, 40), None, f"s{i % 3}", None) for i in range(300)]
+    docs = spark.createDataFrame(rows + rows[:60], DOCS)
+    target = {r.source: r.target for r in mixing.mix_sources(docs).collect()}
+    taken = Counter(r.source for r in mixing.repeat_by_mix(docs).collect())
+    assert all(abs(40 * taken[s] - t) <= 0.03 * t for s, t in target.items())
+
+
 def test_mix_of_a_few_long_documents(spark):
     """Sources in which every document is long leave none to even out the rest."""
     rows = [(i, "word " * (50 + i), None, f"s{i % 3}", None) for i in range(9)]

@@ -28,6 +28,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltlake.llm.rows import one_of_each, row_key, sent
 from voltlake.llm.text import spare_name
 from voltlake.llm.wordhash import chunks, hash_words, mix, shingles
 from voltlake.operators.graph import connected_components
@@ -46,8 +47,6 @@ FAN_IN = 128
 SUFFIX_PARTS = 64
 #: How many hubs a class meets per shingle in the second step.
 HUBS = 32
-#: Up to so many ids (16 MB) are sent to all tasks; more are joined by a shuffle.
-SENT_IDS = 1 << 20
 #: Parities of the shingles in 512 cells, by which sets that differ much are told.
 BITMAP = tuple(f"bits{i}" for i in range(8))
 FIELDS = ("n", "first", *BITMAP)
@@ -117,7 +116,7 @@ def _bitmap(found: np.ndarray) -> np.ndarray:
 
 
 def ordered_sets(docs: DataFrame, counts: np.ndarray, part: str) -> DataFrame:
-    """Per row of ``docs`` (``doc_id, text``): ``n`` (size of its set), ``class``
+    """Per row of ``docs`` (``row_key, doc_id, text``): ``n`` (size of its set), ``class``
     (equal for equal sets), its bitmap and ``shingles``, little-endian numbers
     with the rare ones first. ``part`` says which: ``all``, ``none``, or those that
     can ``decide`` about a link."""
@@ -133,13 +132,13 @@ def ordered_sets(docs: DataFrame, counts: np.ndarray, part: str) -> DataFrame:
                 bits.append(_bitmap(s))
             cells = np.array(bits, np.int64).reshape(-1, len(BITMAP))
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "n": pa.array(sizes, pa.int32()),
+                "row_key": batch.column("row_key"), "doc_id": batch.column("doc_id"), "n": pa.array(sizes, pa.int32()),
                 "class": pa.array(np.array(names, np.uint64).view(np.int64), pa.int64()),
                 "shingles": pa.array(kept, pa.binary()),
             } | {c: pa.array(cells[:, i]) for i, c in enumerate(BITMAP)})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, "doc_id long, n int, class long, shingles binary, " + ", ".join(f"{c} long" for c in BITMAP)
+    return docs.select("row_key", F.col("doc_id").cast("long"), "text").mapInArrow(
+        rows, "row_key long, doc_id long, n int, class long, shingles binary, " + ", ".join(f"{c} long" for c in BITMAP)
     )
 
 
@@ -188,15 +187,15 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["src", "dst"]).filter(pa.array(yes, pa.bool_()))
 
 
-def _links(docs: DataFrame, counts: np.ndarray, classes: DataFrame, pairs: DataFrame) -> DataFrame:
+def _links(
+    docs: DataFrame, repeated: DataFrame, counts: np.ndarray, classes: DataFrame, pairs: DataFrame
+) -> DataFrame:
     """The ``pairs`` (``src, dst``) that are similar enough. Only the texts of
-    classes in a pair are read as sets again."""
+    classes in a pair are read as sets again, rows with ``repeated`` keys once."""
     wanted = pairs.select(F.col("src").alias("class")).unionByName(pairs.select(F.col("dst").alias("class"))).distinct()
-    ids = classes.select("class", "doc_id").join(wanted, "class", "left_semi").checkpoint()
-    if ids.count() <= SENT_IDS:
-        ids = F.broadcast(ids)
-    texts = docs.join(ids.select("doc_id"), "doc_id", "left_semi")
-    sets = ordered_sets(texts, counts, "all").join(ids, ["doc_id", "class"], "left_semi").select(
+    keys = sent(classes.select("class", "row_key").join(wanted, "class", "left_semi").checkpoint())
+    texts = one_of_each(docs.join(keys.select("row_key"), "row_key", "left_semi"), repeated)
+    sets = ordered_sets(texts, counts, "all").join(keys, ["row_key", "class"], "left_semi").select(
         "class", "shingles"
     ).checkpoint()
     left = sets.select(F.col("class").alias("src"), F.col("shingles").alias("a_set"))
@@ -210,25 +209,22 @@ def _pair(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")]
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
-
-    ``component_id`` is the smallest id that links lead to, the row's own
-    included. Texts of fewer than five words are one shingle; texts without
-    words, and nulls, link with nothing. Repeated rows are equal texts; rows
-    with a null id take part, and their component is named by the others.
-    """
+def _groups(docs: DataFrame) -> DataFrame:
+    """``row_key, doc_id, n, component, component_id`` for every row of ``docs``
+    (``row_key, doc_id, text``). Rows with the same key must be equal.
+    ``component`` tells groups apart also when ids repeat or are missing; it is null
+    for texts without words."""
     shared_dir(docs.sparkSession)
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     counts = shingle_counts(docs)
     first = ordered_sets(docs, counts, "none").drop("shingles").checkpoint()
     classes = first.where("n > 0").groupBy("class").agg(
-        *[F.min(c).alias(c) for c in ("doc_id", "n", *BITMAP)]
+        *[F.min(c).alias(c) for c in ("row_key", "doc_id", "n", *BITMAP)]
     ).checkpoint()
+    repeated = first.groupBy("row_key").count().where("count > 1").join(classes, "row_key", "left_semi").checkpoint()
 
     # One text of each class.
-    one = ordered_sets(docs, counts, "decide").select("doc_id", "class", "shingles").join(
-        classes.select("class", "doc_id"), ["class", "doc_id"], "left_semi"
+    one = ordered_sets(one_of_each(docs, repeated), counts, "decide").select("row_key", "class", "shingles").join(
+        classes.select("class", "row_key"), ["class", "row_key"], "left_semi"
     )
     records = one.select("class", "shingles").mapInArrow(_explode, "shingle long, class long, place int")
     same = Window.partitionBy("shingle")
@@ -250,7 +246,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     with_hub = may_link(ranked.join(hub, "shingle").where(F.col("class") != F.col("hub")).select(
         *_pair(F.col("class"), F.col("hub"))
     ).distinct()).checkpoint()
-    links = _links(docs, counts, classes, with_hub)
+    links = _links(docs, repeated, counts, classes, with_hub)
     nodes = facts.select(F.col("class").alias("node"))
     groups = connected_components(nodes, links)
 
@@ -275,7 +271,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     with_more = may_link(near.select("class", F.explode("others").alias("other")).where("class <> other").select(
         *_pair(F.col("class"), F.col("other"))
     ).distinct().join(with_hub, ["src", "dst"], "left_anti")).checkpoint()
-    if not with_more.isEmpty() and not (more := _links(docs, counts, classes, with_more)).isEmpty():
+    if not with_more.isEmpty() and not (more := _links(docs, repeated, counts, classes, with_more)).isEmpty():
         links = links.unionByName(more)
         groups = connected_components(nodes, links)
         outside = apart(ranked).checkpoint()
@@ -289,26 +285,47 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ).select(*_pair(F.col("a.class"), F.col("b.class"))).distinct().join(
         with_hub.unionByName(with_more), ["src", "dst"], "left_anti"
     ).checkpoint()
-    if not rest.isEmpty() and not (more := _links(docs, counts, classes, rest)).isEmpty():
+    if not rest.isEmpty() and not (more := _links(docs, repeated, counts, classes, rest)).isEmpty():
         groups = connected_components(nodes, links.unionByName(more))
 
     named = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
         "class", "doc_id", F.coalesce("component", "class").alias("component")
     )
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_class = named.join(names, "component").select("class", "component_id")
-    return first.select("doc_id", "n", F.when(F.col("n") > 0, F.col("class")).alias("class")).join(
+    of_class = named.join(names, "component").select("class", "component", "component_id")
+    return first.select("row_key", "doc_id", "n", F.when(F.col("n") > 0, F.col("class")).alias("class")).join(
         of_class, "class", "left"
-    ).select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    ).select("row_key", "doc_id", "n", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+
+    ``component_id`` is the smallest id that links lead to, the row's own
+    included. Texts of fewer than five words are one shingle; texts without
+    words, and nulls, link with nothing. Repeated rows are equal texts; rows
+    with a null id take part, and their component is named by the others.
+    """
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return _groups(docs.select(row_key(docs).alias("row_key"), "doc_id", "text")).select(
+        "doc_id", F.col("n").cast("long").alias("n_shingles"), "component_id"
+    )
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates: the one with the
-    smallest id."""
-    found = near_duplicates(docs)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    row = spare_name(docs.columns, "keep")
-    return docs.join(kept.withColumnRenamed("doc_id", row), F.col("doc_id").eqNullSafe(F.col(row)), "left_semi")
+    """``docs`` with one row of each group of near duplicates: one with the
+    smallest id, or with none if no row of the group has an id. Rows without words
+    are in no group and stay."""
+    found = _groups(docs.select(row_key(docs).alias("row_key"), "doc_id", "text")).checkpoint()
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key", "times"))
+    kept = found.where("n > 0").groupBy("component", "doc_id", "row_key").agg(F.count(F.lit(1)).alias("times")).groupBy(
+        "component"
+    ).agg(best.alias("best")).select("best.row_key", "best.times")
+    wordless = found.where("n = 0").select("row_key", F.lit(1).cast("long").alias("times")).distinct()
+    key = spare_name(docs.columns, "row_key")
+    kept = kept.unionByName(wordless).withColumnRenamed("row_key", key).checkpoint()
+    rows = docs.withColumn(key, row_key(docs)).join(sent(kept.select(key)), key, "left_semi")
+    return one_of_each(rows, kept.where("times > 1"), key).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def linked_documents(spark: SparkSession, root: str) -> DataFrame:

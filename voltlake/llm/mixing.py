@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltlake.llm.rows import one_of_each, row_key, sent
 from voltlake.llm.text import spare_name, word_count
 from voltlake.sources.tables import read_input, shared_dir
 
@@ -198,18 +199,24 @@ def mix_sources(
     ``max_repeats``. Null and empty texts have size 0 and zero copies; a null
     source is a source of its own. Repeated ids are separate documents.
     """
-    shared_dir(docs.sparkSession)
-    sized = docs.select(
+    return _copies(docs.select(
         F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
         F.xxhash64(F.col(doc_id), F.col(text)).alias("order"),
-    ).checkpoint()
+    ), weights, max_repeats).drop("order")
+
+
+def _copies(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """What ``mix_sources`` returns, and ``order``, for rows of ``doc_id, source,
+    size, order``."""
+    shared_dir(sized.sparkSession)
+    sized = sized.checkpoint()
     targets = source_targets(sized, weights, max_repeats).withColumnRenamed("source", "of")
     wanted = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
         "doc_id", "source", "size", "source_size", "target", "order",
         F.when(F.col("size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(max_repeats))))
         .otherwise(0.0).alias("rate"),
     ).withColumn("whole", F.floor("rate").cast("int")).withColumn("share", F.col("rate") - F.col("whole")).checkpoint()
-    columns = ("doc_id", "size", "source_size", "target", "whole")
+    columns = ("doc_id", "size", "source_size", "target", "whole", "order")
     open_rows = settle_long(wanted.where("share > 0").select(
         "source", F.struct(*columns).alias("row"), "order", "size", "share",
         (F.col("size") > F.col("source_size") * LONG).alias("long"),
@@ -220,7 +227,8 @@ def mix_sources(
     ).select("source", "row.*", "share")
     settled = wanted.where("share = 0").select("source", *columns, "share")
     return rounded.unionByName(settled).select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("share").cast("int")).alias("copies")
+        "doc_id", "source", "size", "source_size", "target",
+        (F.col("whole") + F.col("share").cast("int")).alias("copies"), "order",
     )
 
 
@@ -228,12 +236,15 @@ def repeat_by_mix(docs: DataFrame) -> DataFrame:
     """``docs`` mixed to the default weights: each row as often as the mix
     takes it, in its own columns."""
     copies = spare_name(docs.columns, "copies")
-    key = spare_name(docs.columns, "mix_key")
-    mix = mix_sources(docs).groupBy(F.col("doc_id").alias(key)).agg(
-        F.max("copies").alias(copies)
-    ).where(F.col(copies) > 0)
-    return docs.join(mix, F.col("doc_id").eqNullSafe(F.col(key))).withColumn(
-        copies, F.explode(F.sequence(F.lit(1), F.col(copies)))
+    key = spare_name(docs.columns, "row_key")
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_key(docs).alias("order"))
+    # Equal rows can't be told apart: one of them takes the copies of all.
+    taken = _copies(sized).groupBy(F.col("order").alias(key)).agg(
+        F.sum("copies").alias(copies), F.count(F.lit(1)).alias("times")
+    ).where(F.col(copies) > 0).checkpoint()
+    rows = one_of_each(docs.withColumn(key, row_key(docs)), taken.where("times > 1"), key)
+    return rows.join(sent(taken.select(key, copies)), key).withColumn(
+        copies, F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies)))
     ).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
