@@ -200,6 +200,8 @@ def test_licenses(spark, odd, none):
 def test_packing_is_a_partition(spark, limits):
     rng = random.Random(4)
     rows = [(i, prose(rng, rng.randrange(0, 90)), prose(rng, 12)) for i in range(120)] + [(500, None, None)]
+    # Made-up texts that hold the vocabulary's added token.
+    rows += [(501, "one <|endoftext|> two<|endoftext|>\n\n<|endoftext|", "ask<|endoftext|>"), (502, "<|endoftext|>", None)]
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     docs = spark.createDataFrame(rows, "doc_id long, text string, ask string").coalesce(1)
     pieces = packing.pack_documents(docs, path, limits, prompt="ask").collect()

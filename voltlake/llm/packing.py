@@ -63,15 +63,17 @@ class Piece(NamedTuple):
         return head, rest
 
 
-def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
-    """Byte sequences and ids of a byte-level BPE vocabulary file, which writes
-    each byte as a printable character."""
+def read_vocabulary(tokenizer_json: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of a byte-level BPE vocabulary file: those of byte sequences, which it
+    writes with a printable character for each byte, and those of added tokens, which
+    are found in a text before it is split."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     contents = json.loads(tokenizer_json)
-    special = {t["content"] for t in contents.get("added_tokens", [])}
-    return {bytes(byte_of[c] for c in t): i for t, i in contents["model"]["vocab"].items() if t not in special}
+    added = {t["content"]: t["id"] for t in contents.get("added_tokens", [])}
+    ranks = {bytes(byte_of[c] for c in t): i for t, i in contents["model"]["vocab"].items() if t not in added}
+    return ranks, added
 
 
 class Packer:
@@ -131,8 +133,8 @@ def pack_documents(
 
     ``tokenizer`` is a byte-level BPE vocabulary file, read here. Each row's
     ``text``, after its ``prompt`` if such a column is named, is tokenised and
-    ends with the end token; control strings in it are ordinary text. Prompts
-    bear no loss. Null counts as empty, so every row has at least one token, and
+    ends with the end token. The file's added tokens, such as ``<|endoftext|>``, get
+    their own ids wherever a text holds them. Prompts bear no loss. Null counts as empty, so every row has at least one token, and
     repeated rows are separate examples.
 
     Returns ``doc_id, start`` (tokens of the example before the piece), ``ids``
@@ -146,14 +148,15 @@ def pack_documents(
         vocabulary = file.read()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=byte_ranks(vocabulary), special_tokens={})
+        ranks, added = read_vocabulary(vocabulary)
+        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
         end = np.array([END_ID], np.uint32)
         packer = Packer(limits)
         number = TaskContext.get().partitionId() << 32
 
         def example(row_id: int | None, body: str | None, before: str | None) -> Piece:
-            quiet = encoding.encode_to_numpy(before or "") if before else end[:0]
-            ids = np.concatenate([quiet, encoding.encode_to_numpy(body or ""), end]).astype("<u4")
+            quiet = encoding.encode_to_numpy(before or "", allowed_special="all") if before else end[:0]
+            ids = np.concatenate([quiet, encoding.encode_to_numpy(body or "", allowed_special="all"), end]).astype("<u4")
             return Piece(row_id, 0, ids, len(quiet), len(ids))
 
         def table(sequences: Iterator[list[Piece]]) -> Iterator[pa.RecordBatch]:
