@@ -196,6 +196,27 @@ def test_licenses(spark, odd, none):
     assert licenses.find_licenses(none, model).count() == 0
 
 
+def test_wrapped_and_short_licenses(spark):
+    """Notices as files hold them: wrapped, behind comment marks, as headings and tags."""
+    rng = random.Random(13)
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:")
+    mit = (" * Permission is hereby granted, free of charge, to any\n * person obtaining a copy of this\n"
+           " * software and associated\n * documentation files (the \"Software\"), to deal")
+    cases = [
+        (bsd, [(0, "bsd")]), (f"{prose(rng, 9)}\n{bsd}\n{bsd}\n{mit}", [(1, "bsd"), (3, "bsd"), (5, "mit")]),
+        (bsd.replace("\n", "\n\n"), []), ("CC BY-NC 4.0", [(0, "cc-by-nc")]), ("x\nMIT License\n\ny", [(1, "mit")]),
+        ("// SPDX-License-Identifier: MIT", [(0, "mit")]), ("# SPDX-License-Identifier: (Apache-2.0 OR GPL-2.0-or-later)", [(0, "apache"), (0, "gpl")]),
+        ("Copyright (c) 2020 A. Body. The MIT License (MIT)", [(0, "mit")]), ("Apache License, Version 2.0", [(0, "apache")]),
+        ("SPDX-License-Identifier: BSD-3-Clause", [(0, "bsd")]), ("GNU GENERAL PUBLIC LICENSE", [(0, "gpl")]),
+        ("many people like the mit license best", []), ("she went to mit", []),
+    ]
+    model = licenses.fit([prose(rng, 20) for _ in range(300)])
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: [(f.paragraph, f.family) for f in r.found] for r in licenses.find_licenses(docs, model).collect()}
+    assert {cases[i][0]: f for i, f in found.items()} == dict(cases)
+
+
 @pytest.mark.parametrize("limits", [packing.Limits(), packing.Limits(64, 3, 40)])
 def test_packing_is_a_partition(spark, limits):
     rng = random.Random(4)

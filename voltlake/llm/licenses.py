@@ -1,10 +1,13 @@
-"""Finding licence notices in documents, paragraph by paragraph.
+"""Finding licence notices in documents, line by line and across adjacent lines.
 
 A logistic regression over word n-grams names the licence family of a paragraph or
 says that there is none. It learns from parts of usual notices and, as unknown,
 from paragraphs of the corpus and from wording that all licences share. How sure it
 must be is set by paragraphs that it has not seen. A comparison with the family's
 own notices then confirms the finding.
+
+Notices that are wrapped are put together from adjacent lines first. Sentences that
+only name a licence, such as a heading or an SPDX tag, are looked up in a list.
 """
 
 from __future__ import annotations
@@ -63,6 +66,36 @@ NOTICES = {
         "dedicated to the public domain under cc0 1.0 universal",
     ],
 }
+#: Names that are notices when a sentence holds nothing else, without versions.
+NAMES = {
+    "agpl": ["agpl", "gnu agpl", "gnu affero general public", "affero general public"],
+    "apache": ["apache", "apache software"],
+    "bsd": ["bsd", "0bsd", "new bsd", "modified bsd", "simplified bsd", "revised bsd",
+            *[f"{n} clause bsd" for n in (2, 3, 4)], *[f"bsd {n} clause" for n in (2, 3, 4)]],
+    "cc-by": ["cc by", "creative commons attribution"],
+    "cc-by-nc": [
+        f"{name}{more}" for name, ends in (
+            ("cc by nc", ("", " sa", " nd")), ("creative commons attribution noncommercial", ("", " sharealike", " noderivatives")),
+        ) for more in ends
+    ],
+    "cc-by-sa": ["cc by sa", "creative commons attribution sharealike"],
+    "gpl": ["gpl", "gnu gpl", "gnu general public"],
+    "lgpl": ["lgpl", "gnu lgpl", "gnu lesser general public", "lesser general public"],
+    "mit": ["mit", "mit mit", "expat"],
+    "mpl": ["mpl", "mozilla public"],
+    "public-domain": ["cc0", "unlicense", "public domain", "cc0 universal"],
+}
+FAMILY_OF = {name: family for family, own in NAMES.items() for name in own}
+#: These mean a licence only next to the word.
+AMBIGUOUS = {"apache", "apache software", "bsd", "expat", "mit", "mit mit", "mozilla public", "public domain"}
+LICENSE_WORDS = {"license", "licence", "licensed", "licenced", "spdx-license-identifier"}
+FILLERS = LICENSE_WORDS | {"the", "a", "under", "version", "international", "unported", "only", "or", "later", "any"}
+#: A line without any of these names no licence.
+HINT = re.compile(r"licen[sc]|gpl|mpl[ v-]?\d|\bcc[ -]?(?:by|0)|creative commons|clause")
+VERSION = re.compile(r"(?:^|-|v)\d[\d.]*\+?$")
+SENTENCE_END = re.compile(r"[.;|]\s|\s[-\u2013\u2014]\s")
+SPDX = re.compile(r"spdx-license-identifier:?(.*)")
+SPDX_END = re.compile(r"[()]|\s(?:and|or|with)\s")
 UNKNOWN = "unknown"
 #: The unknown class learns from paragraphs of at most about so many documents.
 SAMPLE_DOCUMENTS = 2000
@@ -81,12 +114,73 @@ def grams(words: list[str], sizes: tuple[int, ...] = (1, 2, 3)) -> set[str]:
     return {" ".join(words[i:i + n]) for n in sizes for i in range(len(words) - n + 1)}
 
 
+def named(line: str) -> list[str]:
+    """Families that a lower-case line names in sentences, or in an SPDX expression,
+    that hold nothing else."""
+    tag = SPDX.search(line)
+    sentences = [f"license {s}" for s in SPDX_END.split(tag[1])] if tag else SENTENCE_END.split(line)
+    found = []
+    for sentence in sentences:
+        words = tokens(sentence)
+        if len(words) > 12:
+            continue
+        kept = [VERSION.sub("", re.sub("-(?:only|or-later)$", "", w)) for w in words if w not in FILLERS]
+        name = " ".join(w for w in kept if w).replace("-", " ")
+        if (family := FAMILY_OF.get(name)) and (name not in AMBIGUOUS or not LICENSE_WORDS.isdisjoint(words)):
+            found.append(family)
+    return list(dict.fromkeys(found))
+
+
 def likeness(words: list[str], notices: list[str]) -> float:
     """The largest share of a notice's word triples found in ``words``."""
     own = grams(words, (3,))
     return max(len(own & wanted) / len(wanted) for wanted in (grams(tokens(n), (3,)) for n in notices))
 
 
+def _triples() -> dict[tuple[str, ...], list[tuple[int, int]]]:
+    """For each word triple, the notices that have it and how many triples they have."""
+    places: dict[tuple[str, ...], list[tuple[int, int]]] = {}
+    for number, notice in enumerate(n for own in NOTICES.values() for n in own):
+        own = grams(tokens(notice), (3,))
+        for triple in own:
+            places.setdefault(tuple(triple.split(" ")), []).append((number, len(own)))
+    return places
+
+
+TRIPLES = _triples()
+
+
+def wrapped(lines: list[str]) -> list[tuple[int, int, list[str]]]:
+    """First and last line and the words of each part of ``lines`` that runs over
+    more than one and has enough of a notice's triples; the fullest parts first."""
+    words = tokens("\n".join(lines))
+    hits = [(i, t) for i, t in enumerate(zip(words, words[1:], words[2:])) if t in TRIPLES]
+    if not hits:
+        return []
+    line_of = [i for i, line in enumerate(lines) for _ in tokens(line)]
+    parts: list[tuple[float, int, int]] = []
+    # Per notice: first and last place, the triples seen, how many there are.
+    started: dict[int, tuple[int, int, set[tuple[str, ...]], int]] = {}
+
+    def close(number: int) -> None:
+        start, end, seen, size = started.pop(number)
+        if len(seen) >= MATCH * size and line_of[start] < line_of[end + 2]:
+            parts.append((-len(seen) / size, start, end + 3))
+
+    for i, triple in hits:
+        for number, size in TRIPLES[triple]:
+            if number in started:
+                _, end, seen, _ = started[number]
+                # Too far apart for one notice, or the next copy of it.
+                if i - end > size + 2 or (triple in seen and len(seen) >= MATCH * size):
+                    close(number)
+            start, _, seen, _ = started.get(number, (i, i, set(), size))
+            started[number] = (start, i, seen | {triple}, size)
+    for number in list(started):
+        close(number)
+    return [(line_of[start], line_of[end - 1], words[start:end]) for _, start, end in sorted(parts)]
+
+
 class Model(NamedTuple):
     """Classes, weights per n-gram (one for each class), constants, and how sure
     a finding must be."""
@@ -104,9 +198,8 @@ class Model(NamedTuple):
         score = np.exp(score - score.max())
         return score / score.sum()
 
-    def find(self, paragraph: str) -> tuple[str, float, float] | None:
+    def find(self, words: list[str]) -> tuple[str, float, float] | None:
         """Family, its chance, and how much of its closest notice is there."""
-        words = tokens(paragraph)
         chances = self.chances(words)
         best = int(chances[1:].argmax()) + 1
         if chances[best] < self.cutoff:
@@ -182,7 +275,9 @@ def find_licenses(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: s
     ``paragraph`` (from 0), ``family``, ``chance`` and ``match`` of each notice.
 
     Paragraphs end at a line feed. Null and empty texts have one, empty, with no
-    notice. A paragraph without any word that the model weighs is unknown.
+    notice. A paragraph without any word that the model weighs is unknown. A notice
+    that runs over adjacent paragraphs, none of them blank, is listed with its first.
+    Where a licence is only named, ``chance`` and ``match`` are 1.
     """
     schema = "doc_id long, n_paragraphs long, found array<struct<paragraph:int,family:string,chance:double,match:double>>"
     found_type = pa.list_(pa.struct([
@@ -192,20 +287,35 @@ def find_licenses(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: s
     telling = {g for g, w in model.weights.items() if " " not in g and w[1:].max() > 0}
     alone = 1 - model.chances([])[0] < model.cutoff
 
+    def notices(lines: list[str]) -> list[tuple[int, str, float, float]]:
+        hits, run = [], []
+        for i, line in enumerate([*lines, ""]):
+            low = line.lower()
+            own = []
+            if not (alone and telling.isdisjoint(low.split()) and telling.isdisjoint(WORD.findall(low))):
+                own = [(i, *hit) for hit in [model.find(tokens(line))] if hit]
+            if not own and HINT.search(low):
+                own = [(i, family, 1.0, 1.0) for family in named(low)]
+            hits += own
+            if line.strip() and not own:
+                run.append(line)
+                continue
+            if len(run) > 1:
+                taken: set[int] = set()
+                for first, last, words in wrapped(run):
+                    if taken.isdisjoint(range(first, last + 1)) and (hit := model.find(words)) is not None:
+                        taken.update(range(first, last + 1))
+                        hits.append((i - len(run) + first, *hit))
+            run = []
+        return sorted(hits)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, results = [], []
             for body in batch.column("text").to_pylist():
                 lines = (body or "").split("\n")
-                hits = []
-                for i, line in enumerate(lines):
-                    low = line.lower()
-                    if alone and telling.isdisjoint(low.split()) and telling.isdisjoint(WORD.findall(low)):
-                        continue
-                    if (hit := model.find(line)) is not None:
-                        hits.append(dict(zip(("paragraph", "family", "chance", "match"), (i, *hit))))
                 counts.append(len(lines))
-                results.append(hits)
+                results.append([dict(zip(("paragraph", "family", "chance", "match"), hit)) for hit in notices(lines)])
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_paragraphs": pa.array(counts, pa.int64()),
                 "found": pa.array(results, found_type),
