@@ -209,18 +209,18 @@ def _pair(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")]
 
 
-def _groups(docs: DataFrame) -> DataFrame:
+def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``row_key, doc_id, n, component, component_id`` for every row of ``docs``
     (``row_key, doc_id, text``). Rows with the same key must be equal.
     ``component`` tells groups apart also when ids repeat or are missing; it is null
-    for texts without words."""
+    for texts without words. Second, the keys that several rows with words share."""
     shared_dir(docs.sparkSession)
     counts = shingle_counts(docs)
     first = ordered_sets(docs, counts, "none").drop("shingles").checkpoint()
     classes = first.where("n > 0").groupBy("class").agg(
         *[F.min(c).alias(c) for c in ("row_key", "doc_id", "n", *BITMAP)]
     ).checkpoint()
-    repeated = first.groupBy("row_key").count().where("count > 1").join(classes, "row_key", "left_semi").checkpoint()
+    repeated = first.where("n > 0").groupBy("row_key").count().where("count > 1").select("row_key").checkpoint()
 
     # One text of each class.
     one = ordered_sets(one_of_each(docs, repeated), counts, "decide").select("row_key", "class", "shingles").join(
@@ -295,7 +295,9 @@ def _groups(docs: DataFrame) -> DataFrame:
     of_class = named.join(names, "component").select("class", "component", "component_id")
     return first.select("row_key", "doc_id", "n", F.when(F.col("n") > 0, F.col("class")).alias("class")).join(
         of_class, "class", "left"
-    ).select("row_key", "doc_id", "n", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
+    ).select(
+        "row_key", "doc_id", "n", "component", F.coalesce("component_id", "doc_id").alias("component_id")
+    ), repeated
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -307,7 +309,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     with a null id take part, and their component is named by the others.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return _groups(docs.select(row_key(docs).alias("row_key"), "doc_id", "text")).select(
+    found, _ = _groups(docs.select(row_key(docs).alias("row_key"), "doc_id", "text"))
+    return found.select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), "component_id"
     )
 
@@ -316,16 +319,14 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: one with the
     smallest id, or with none if no row of the group has an id. Rows without words
     are in no group and stay."""
-    found = _groups(docs.select(row_key(docs).alias("row_key"), "doc_id", "text")).checkpoint()
-    best = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key", "times"))
-    kept = found.where("n > 0").groupBy("component", "doc_id", "row_key").agg(F.count(F.lit(1)).alias("times")).groupBy(
-        "component"
-    ).agg(best.alias("best")).select("best.row_key", "best.times")
-    wordless = found.where("n = 0").select("row_key", F.lit(1).cast("long").alias("times")).distinct()
+    found, repeated = _groups(docs.select(row_key(docs).alias("row_key"), "doc_id", "text"))
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key"))
     key = spare_name(docs.columns, "row_key")
-    kept = kept.unionByName(wordless).withColumnRenamed("row_key", key).checkpoint()
-    rows = docs.withColumn(key, row_key(docs)).join(sent(kept.select(key)), key, "left_semi")
-    return one_of_each(rows, kept.where("times > 1"), key).select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = found.groupBy(F.col("component").isNull(), F.coalesce("component", "row_key")).agg(
+        best.alias("best")
+    ).select(F.col("best.row_key").alias(key)).checkpoint()
+    rows = docs.withColumn(key, row_key(docs)).join(sent(kept), key, "left_semi")
+    return one_of_each(rows, repeated.withColumnRenamed("row_key", key), key).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def linked_documents(spark: SparkSession, root: str) -> DataFrame:
