@@ -10,6 +10,7 @@ they can be sent to every task.
 from __future__ import annotations
 
 import sys
+import tempfile
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,19 +84,33 @@ class Ftrl:
         self.z[at] += gradient - (np.sqrt(more) - np.sqrt(n)) / ALPHA * w
         self.n[at] = more
 
+    def learn_all(self, rows: pa.RecordBatch) -> None:
+        """One step for each row (``toxic, features``)."""
+        constant = np.array([1 << BITS], np.uint32)
+        for label, features in zip(rows.column("toxic").to_pylist(), rows.column("features")):
+            self.learn(np.append(np.frombuffer(features.as_buffer(), np.uint32), constant), label)
 
-def _fit(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["draw", "toxic"], kind="stable")
-    constant = np.array([1 << BITS])
-    examples = [np.append(np.frombuffer(f, np.uint32), constant) for f in rows.features]
-    labels = rows.toxic.to_numpy()
+
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Learns from rows in the order in which they come. For later epochs they are kept in
+    a temporary file that only this task reads, so memory doesn't grow with them."""
     model = Ftrl()
-    for _ in range(EPOCHS):
-        for at, label in zip(examples, labels):
-            model.learn(at, label)
-    w = model.weights(np.arange((1 << BITS) + 1))
-    kept = np.flatnonzero(w)
-    return pd.DataFrame({"feature": kept.astype(np.int64), "weight": w[kept].astype(np.float64)})
+    with tempfile.TemporaryFile() as file:
+        writer = None
+        for batch in batches:
+            writer = writer or pa.ipc.new_stream(file, batch.schema)
+            writer.write_batch(batch)
+            model.learn_all(batch)
+        if writer:
+            writer.close()
+            for _ in range(EPOCHS - 1):
+                file.seek(0)
+                for batch in pa.ipc.open_stream(file):
+                    model.learn_all(batch)
+    for start in range(0, (1 << BITS) + 1, 1 << 18):
+        w = model.weights(np.arange(start, min(start + (1 << 18), (1 << BITS) + 1)))
+        kept = np.flatnonzero(w)
+        yield pa.record_batch({"feature": kept.astype(np.int64) + start, "weight": w[kept].astype(np.float64)})
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> dict[int, float]:
@@ -103,7 +118,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
     toxic``, 0 or 1; others are ignored).
 
     At most ``max_rows`` labelled documents, drawn by a hash of their id, are
-    used: their feature numbers meet in one task, because each step builds on
+    used: their feature numbers pass through one task, because each step builds on
     the last. All else is spread. Without labels the model is empty.
     """
     usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -115,7 +130,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic", "draw").mapInArrow(
         _feature_rows, "toxic int, draw long, features binary"
     )
-    weights = rows.groupBy().applyInPandas(_fit, "feature long, weight double").collect()
+    weights = rows.repartition(1).sortWithinPartitions("draw", "toxic", "features").mapInArrow(
+        _fit, "feature long, weight double"
+    ).collect()
     return {r["feature"]: r["weight"] for r in weights}
 
 
