@@ -63,12 +63,19 @@ def test_shared_lines_keep_other_columns(spark, odd, none):
 
 
 def test_copies_of_a_text_keep_their_lines(spark):
-    """Twelve copies, some in other case or with other blanks, and a menu in ten other texts."""
+    """Twelve copies, some in other case or with other blanks, twelve near copies, and a
+    menu in ten other texts."""
+    rng = random.Random(2)
+    lines = [prose(rng, 12) for _ in range(10)]
     rows = [(i, ("Menu\nonly here", "menu \n\nONLY here")[i % 2]) for i in range(12)]
     rows += [(i, f"menu\nbody {i}") for i in range(20, 30)]
+    rows += [(i, "\n".join([*lines[:9], f"{lines[9]} {i}"])) for i in range(40, 52)] + [(60, None), (61, " ")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    kept = {r.doc_id: r.text.strip().lower() for r in line_dedup.drop_shared_lines(docs, copies_count=False).collect()}
-    assert kept == {i: "only here" for i in range(12)} | {i: f"body {i}" for i in range(20, 30)}
+    grouped = jaccard_join.with_group(docs, "group")
+    kept = {r.doc_id: r.text.strip().lower() for r in line_dedup.drop_shared_lines(grouped, group="group").collect()}
+    assert kept == {i: "only here" for i in range(12)} | {i: f"body {i}" for i in range(20, 30)} | {
+        i: text for i, text in rows if 40 <= i < 52
+    } | {60: "", 61: ""}
     assert not any(r.text.strip() for r in line_dedup.drop_shared_lines(docs).where("doc_id < 12").collect())
 
 

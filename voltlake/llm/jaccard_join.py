@@ -9,7 +9,7 @@ fall in each part of the order; then the exact similarity is computed once.
 
 Groups of copies need not be paired in full. Equal sets are one class from the
 start. Of the classes that share a shingle, each is first compared with one hub,
-the class that shares most with others. Those not in its component then meet a few
+the class whose shingles are the most common. Those not in its component then meet a few
 more hubs, and only what is still apart afterwards is compared in full. So no link
 between components is lost, and a large group costs a few comparisons per member.
 """
@@ -117,12 +117,12 @@ def _bitmap(found: np.ndarray) -> np.ndarray:
 
 def ordered_sets(docs: DataFrame, counts: np.ndarray, part: str) -> DataFrame:
     """Per row of ``docs`` (``row_key, doc_id, text``): ``n`` (size of its set), ``class``
-    (equal for equal sets), its bitmap and ``shingles``, little-endian numbers
-    with the rare ones first. ``part`` says which: ``all``, ``none``, or those that
+    (equal for equal sets), its bitmap, ``common`` (how common its shingles are on average)
+    and ``shingles``, little-endian numbers with the rare ones first. ``part`` says which: ``all``, ``none``, or those that
     can ``decide`` about a link."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, sizes, kept, bits = [], [], [], []
+            names, sizes, kept, bits, common = [], [], [], [], []
             for found in _sets(batch):
                 s = _ordered(found, counts)
                 keep = {"all": len(s), "none": 0}.get(part, len(s) - -(-len(s) * SIMILAR // OF) + (len(s) > 0))
@@ -130,15 +130,16 @@ def ordered_sets(docs: DataFrame, counts: np.ndarray, part: str) -> DataFrame:
                 sizes.append(len(s))
                 kept.append(s[:keep].tobytes())
                 bits.append(_bitmap(s))
+                common.append(int((s >> np.uint64(55)).mean() * 1000) if len(s) else 0)
             cells = np.array(bits, np.int64).reshape(-1, len(BITMAP))
             yield pa.record_batch({
                 "row_key": batch.column("row_key"), "doc_id": batch.column("doc_id"), "n": pa.array(sizes, pa.int32()),
                 "class": pa.array(np.array(names, np.uint64).view(np.int64), pa.int64()),
-                "shingles": pa.array(kept, pa.binary()),
+                "common": pa.array(common, pa.int32()), "shingles": pa.array(kept, pa.binary()),
             } | {c: pa.array(cells[:, i]) for i, c in enumerate(BITMAP)})
 
     return docs.select("row_key", F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, "row_key long, doc_id long, n int, class long, shingles binary, " + ", ".join(f"{c} long" for c in BITMAP)
+        rows, "row_key long, doc_id long, n int, class long, common int, shingles binary, " + ", ".join(f"{c} long" for c in BITMAP)
     )
 
 
@@ -151,6 +152,7 @@ def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({
                 "shingle": np.concatenate(sets), "class": np.repeat(part.column("class").to_numpy(), sizes),
                 "place": np.concatenate([np.arange(k, dtype=np.int32) for k in sizes]),
+                "common": np.repeat(part.column("common").to_numpy(), sizes),
             })
 
 
@@ -216,25 +218,29 @@ def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     for texts without words. Second, the keys that several rows with words share."""
     shared_dir(docs.sparkSession)
     counts = shingle_counts(docs)
-    first = ordered_sets(docs, counts, "none").drop("shingles").checkpoint()
+    first = ordered_sets(docs, counts, "none").drop("shingles", "common").checkpoint()
     classes = first.where("n > 0").groupBy("class").agg(
         *[F.min(c).alias(c) for c in ("row_key", "doc_id", "n", *BITMAP)]
     ).checkpoint()
     repeated = first.where("n > 0").groupBy("row_key").count().where("count > 1").select("row_key").checkpoint()
 
     # One text of each class.
-    one = ordered_sets(one_of_each(docs, repeated), counts, "decide").select("row_key", "class", "shingles").join(
+    one = ordered_sets(one_of_each(docs, repeated), counts, "decide").select("row_key", "class", "common", "shingles").join(
         classes.select("class", "row_key"), ["class", "row_key"], "left_semi"
     )
-    records = one.select("class", "shingles").mapInArrow(_explode, "shingle long, class long, place int")
+    records = one.select("class", "common", "shingles").mapInArrow(
+        _explode, "shingle long, class long, place int, common int"
+    )
+    # The shingles of little-edited copies are the most common; they make the best hubs.
     same = Window.partitionBy("shingle")
-    shared = records.withColumn("members", F.count(F.lit(1)).over(same)).where("members > 1").checkpoint()
-    central = shared.groupBy("class").agg(F.sum("members").alias("shares"), F.min("place").alias("first")).checkpoint()
-    facts = central.drop("shares").join(classes.select("class", "n", *BITMAP), "class").checkpoint()
-    # Little-edited copies share most; they make the best hubs.
-    ranked = shared.select("shingle", "class").join(central.select("class", "shares"), "class").withColumn(
-        "rank", F.row_number().over(same.orderBy(F.col("shares").desc(), "class"))
-    ).select("shingle", "class", "rank").checkpoint()
+    shared = records.withColumns({
+        "rank": F.row_number().over(same.orderBy(F.col("common").desc(), "class")),
+        "members": F.count(F.lit(1)).over(same),
+    }).where("members > 1").select("shingle", "class", "place", "rank").checkpoint()
+    facts = shared.groupBy("class").agg(F.min("place").alias("first")).join(
+        classes.select("class", "n", *BITMAP), "class"
+    ).checkpoint()
+    ranked = shared.drop("place")
 
     def may_link(pairs: DataFrame) -> DataFrame:
         a, b = (facts.select(F.col("class").alias(key), *[F.col(c).alias(f"{key}_{c}") for c in FIELDS]) for key in ("src", "dst"))
@@ -315,6 +321,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
 
 
+def with_group(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` plus ``name``, a number that near duplicates have in common and others
+    don't. Texts without words are groups of their own."""
+    found, _ = _groups(docs.select(row_key(docs).alias("row_key"), "doc_id", "text"))
+    found = found.where(F.col("component").isNotNull()).select("row_key", "component").checkpoint()
+    large = found.groupBy("component").agg(F.min("row_key").alias("a"), F.max("row_key").alias("b")).where("a <> b")
+    key = spare_name([*docs.columns, name], "row_key")
+    grouped = found.join(sent(large.select("component").checkpoint()), "component", "left_semi").distinct().select(
+        F.col("row_key").alias(key), F.col("component").alias(name)
+    ).checkpoint()
+    return docs.withColumn(key, row_key(docs)).join(sent(grouped), key, "left").withColumn(
+        name, F.coalesce(name, key)
+    ).drop(key)
+
+
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: one with the
     smallest id, or with none if no row of the group has an id. Rows without words

@@ -39,13 +39,13 @@ def line_key(line: Column) -> Column:
 
 
 def drop_shared_lines(
-    docs: DataFrame, text: str = "text", min_documents: int = 10, min_chars: int = 1, copies_count: bool = True
+    docs: DataFrame, text: str = "text", min_documents: int = 10, min_chars: int = 1, group: str | None = None
 ) -> DataFrame:
     """``docs`` without the lines found in at least ``min_documents`` rows.
 
-    A line counts once per row however often the row repeats it. Unless
-    ``copies_count``, rows with the same set of lines count as one, so a text
-    isn't emptied because there are many copies of it. Lines whose
+    A line counts once per row however often the row repeats it. With ``group``, a
+    column, it counts once for all rows of equal value there, so that a text isn't
+    emptied because there are many copies of it. Lines whose
     key is shorter than ``min_chars`` always stay. The remaining lines keep
     their order and text. Adds ``n_lines`` (before) and ``n_dropped``, which
     replace input columns of those names. Null and empty texts are one empty
@@ -67,8 +67,8 @@ def drop_shared_lines(
     marked = docs.withColumn(row_key, F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
     own = F.array_distinct(F.array_compact(F.transform(lines, hashed)))
     found = marked.select(row_key, F.explode(own).alias("line"))
-    counted = found if copies_count else marked.select(F.array_sort(own).alias("own")).select(
-        F.xxhash64("own").alias("body"), F.explode("own").alias("line")
+    counted = found if group is None else marked.select(
+        F.col(f"`{group}`").alias("group"), F.explode(own).alias("line")
     ).distinct()
     shared = counted.groupBy("line").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= min_documents)
     # A very common line meets its entry in many places, not in one task.
