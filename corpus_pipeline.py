@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.llm.jaccard_join import without_near_duplicates
+from voltlake.llm.jaccard_join import with_group, without_near_duplicates
 from voltlake.llm.line_dedup import drop_shared_lines
 from voltlake.llm.mixing import repeat_by_mix
 from voltlake.llm.packing import packed_pieces
@@ -29,9 +29,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more different texts share. Copies
-    of a text are left to the next stage, which keeps one."""
-    return drop_shared_lines(docs.select(*COLUMNS), copies_count=False).withColumn(
+    """Documents without the lines that ten or more unlike texts share. Near duplicates
+    count as one text, or they would lose all that they have in common; the next stage
+    keeps one of them."""
+    grouped = with_group(docs.select(*COLUMNS), "group")
+    return drop_shared_lines(grouped, group="group").withColumn(
         "n_chars", F.char_length("text").cast("long")
     ).select(*COLUMNS)
 
