@@ -14,7 +14,6 @@ import tempfile
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -146,13 +145,13 @@ def score(docs: DataFrame, model: dict[int, float], text: str = "text", name: st
     values = np.array([model[n] for n in sorted(model)], np.float64)
     constant = model.get(1 << BITS, 0.0)
 
-    def chance(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def chance(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = np.zeros(1 << BITS, np.float32)
         inner = numbers < (1 << BITS)
         table[numbers[inner]] = values[inner]
         for texts in batches:
             sums = np.full(len(texts), constant)
-            for row, end, data, offsets in chunks(pa.array(texts, pa.large_string())):
+            for row, end, data, offsets in chunks(texts):
                 found, owner = features(hash_words(data, offsets, STEM_LETTERS))
                 hit = table[found] != 0
                 keys = np.unique((owner[hit].astype(np.uint64) << np.uint64(BITS)) | found[hit])
@@ -160,9 +159,9 @@ def score(docs: DataFrame, model: dict[int, float], text: str = "text", name: st
                     (keys >> np.uint64(BITS)).astype(np.int64),
                     table[(keys & np.uint64((1 << BITS) - 1)).astype(np.int64)], end - row,
                 )
-            yield pd.Series(1 / (1 + np.exp(-np.clip(sums, -30, 30))))
+            yield pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))
 
-    return docs.withColumn(spare_name(docs.columns, name), F.pandas_udf(chance, "double")(F.col(text)))
+    return docs.withColumn(spare_name(docs.columns, name), F.arrow_udf(chance, "double")(F.col(text)))
 
 
 def held_out(doc_id: Column) -> Column:
