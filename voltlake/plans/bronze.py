@@ -29,6 +29,7 @@ from voltlake.operators.conform import MissingColumnsError, add_lineage
 from voltlake.operators.ledger import SUCCESS, new_files
 from voltlake.plans.datasets import DatasetSpec, bronze_name
 from voltlake.plans.state import JobState, unrecorded_sources
+from voltlake.plans.tables import in_folders
 from voltlake.sources.tables import shared_dir
 from voltlake.sources.readers import list_files, missing_header_columns, read_csv_by_header, scan_parquet_grouped
 
@@ -53,9 +54,9 @@ class BronzeResult:
 
 def bronze_table_schema(spec: DatasetSpec) -> StructType:
     """Bronze columns: raw columns, lineage, then the partition columns."""
-    return StructType(
+    return in_folders(StructType(
         list(spec.bronze_schema.fields) + LINEAGE + [StructField("event_month", StringType())]
-    )
+    ), spec.partition_columns)
 
 
 def partition_columns(spec: DatasetSpec) -> tuple[str, ...]:

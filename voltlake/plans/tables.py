@@ -6,18 +6,49 @@ columns and types. Readers skip ``_``-prefixed folders, so the marker never
 shows up as data, and reading with the declared schema keeps partition values
 such as ``'01'`` as text.
 
-Tables only grow by appends. There is no snapshot isolation: one writer per
-table at a time is assumed.
+Appends add plain data files. A rewrite (``Lake.replace``) puts its files under
+``_rewrites`` and then, in one small file under ``_replaced``, names the data files
+that they stand for. Readers see the old files until that file appears and the new
+ones from then on, so a rewrite that stops midway changes nothing. Replaced files stay
+on disk for readers that have already listed them. One writer per table at a time is
+assumed.
+
+Parquet reads a folder named after an empty string as NULL. Columns marked by
+``in_folders`` therefore store a value made of n quotes as n + 1 quotes.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+REWRITES, REPLACED = "_rewrites", "_replaced"
+
+
+def in_folders(schema: StructType, columns: tuple[str, ...]) -> StructType:
+    """``schema`` with ``columns`` marked as text that names partition folders."""
+    return StructType([
+        StructField(f.name, f.dataType, f.nullable, {"folder": True} if f.name in columns else f.metadata)
+        for f in schema.fields
+    ])
+
+
+def _folder_value(f: StructField):
+    """How a column is written to folder names."""
+    c = F.col(f.name)
+    return F.when(c.rlike("^'*$"), F.concat(c, F.lit("'"))).otherwise(c).alias(f.name) if f.metadata.get("folder") else c
+
+
+def _column_value(f: StructField):
+    """How a column is read from folder names."""
+    c = F.col(f.name)
+    return F.when(c.rlike("^'+$"), F.substr(c, F.lit(2))).otherwise(c).alias(f.name) if f.metadata.get("folder") else c
 
 
 def months_from_glob(month: str) -> str:
@@ -68,11 +99,73 @@ class Lake:
         self._schemas[name] = schema
         return True
 
-    def read(self, name: str) -> DataFrame:
+    def _declared(self, name: str) -> StructType:
         schema = self.schema(name)
         if schema is None:
             raise LookupError(f"table {name!r} does not exist under {self.root}")
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return schema
+
+    def _replacements(self, name: str) -> tuple[set[str], set[str]]:
+        """Finished rewrites, and the data files that they replaced: at most as many as
+        the table has had, which the driver lists for every read anyway."""
+        try:
+            log = self.spark.read.schema("rewrite string, data_file string").parquet(f"{self.path(name)}/{REPLACED}")
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return set(), set()
+        rows = log.collect()
+        return {r["rewrite"] for r in rows}, {r["data_file"] for r in rows if r["data_file"]}
+
+    def _live(self, name: str, load) -> list[DataFrame]:
+        """What readers see: ``load(base, below)`` reads data files under ``base``, where
+        ``below`` leads to the table's own folders."""
+        rewrites, gone = self._replacements(name)
+        base, frames = self.path(name), []
+        for at, below in ((base, base), (f"{base}/{REWRITES}", f"{base}/{REWRITES}/rewrite=*")):
+            if at != base and not rewrites:
+                continue
+            try:
+                rows = load(at, below)
+            except AnalysisException as exc:
+                if "PATH_NOT_FOUND" not in str(exc):
+                    raise
+                continue
+            path = F.col("_metadata.file_path")
+            if at != base:
+                rows = rows.where(F.regexp_extract(path, f"/{REWRITES}/rewrite=([^/]*)/", 1).isin(rewrites))
+            # Spark applies this to the list of files, before any is opened.
+            frames.append(rows.where(~path.isin(gone)) if gone else rows)
+        return frames
+
+    def _scan(self, name: str, pattern: str = "", with_files: bool = False) -> DataFrame:
+        schema = self._declared(name)
+        columns = [_column_value(f) for f in schema.fields]
+        if with_files:
+            columns.append(F.col("_metadata.file_path").alias("data_file"))
+        frames = self._live(name, lambda base, below: self.spark.read.schema(schema).option("basePath", base).parquet(
+            (below if pattern or base != below else base) + pattern
+        ))
+        if not frames:
+            return self.spark.createDataFrame([], schema)
+        return reduce(DataFrame.unionByName, [f.select(*columns) for f in frames])
+
+    def read(self, name: str) -> DataFrame:
+        return self._scan(name)
+
+    def read_with_files(self, name: str) -> DataFrame:
+        """All rows, each with its ``data_file``."""
+        return self._scan(name, with_files=True)
+
+    def files(self, name: str) -> DataFrame:
+        """``data_file, bytes, folder`` of the files that readers see, empty ones too;
+        ``folder`` is the partition's, the same for appended and rewritten files."""
+        self._declared(name)
+        frames = self._live(name, lambda base, below: self.spark.read.format("binaryFile").option(
+            "recursiveFileLookup", "true").load(below))
+        listed = [f.select(F.col("_metadata.file_path").alias("data_file"), F.col("length").alias("bytes")) for f in frames]
+        folder = F.regexp_replace(F.regexp_extract("data_file", "^(.*)/", 1), f"/{REWRITES}/rewrite=[^/]*", "")
+        return reduce(DataFrame.unionByName, listed).withColumn("folder", folder)
 
     def read_since(self, name: str, identity: tuple[str, ...], month: str) -> DataFrame:
         """Rows of partitions whose ``event_month`` is ``month`` or later.
@@ -82,17 +175,14 @@ class Lake:
         incremental read lists only the recent ones. ``identity`` names the
         partition columns above ``event_month``.
         """
-        schema = self.schema(name)
-        if schema is None:
-            raise LookupError(f"table {name!r} does not exist under {self.root}")
-        base = self.path(name)
-        pattern = "/".join([base, *[f"{c}=*" for c in identity], f"event_month={months_from_glob(month)}"])
-        try:
-            return self.spark.read.schema(schema).option("basePath", base).parquet(pattern)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            return self.spark.createDataFrame([], schema)
+        return self._scan(name, "/" + "/".join([*[f"{c}=*" for c in identity], f"event_month={months_from_glob(month)}"]))
+
+    def _written(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` with the table's columns, matched by name, as files hold them."""
+        schema = self._declared(name)
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).select(
+            *[_folder_value(f) for f in schema.fields]
+        )
 
     def append(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (),
                observation: Observation | None = None, metrics=()) -> None:
@@ -102,18 +192,24 @@ class Lake:
         give each partition value few, evenly sized files and split a hot
         value over several tasks. ``metrics`` are observed in the same pass.
         """
-        schema = self.schema(name)
-        if schema is None:
-            raise LookupError(f"table {name!r} does not exist under {self.root}")
-        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        if observation is not None:
-            out = out.observe(observation, *metrics)
+        out = df if observation is None else df.observe(observation, *metrics)
+        out = self._written(name, out)
         if partition_by:
             out = out.hint("rebalance", *partition_by)
-        writer = out.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        out.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
+
+    def replace(self, name: str, files: DataFrame, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
+        """Let ``rows`` stand for the data files listed in ``files`` (``data_file``), in
+        one step for readers. ``rows`` is written with the partitioning it has."""
+        rewrite = uuid.uuid4().hex
+        self._written(name, rows).write.partitionBy(*partition_by).parquet(
+            f"{self.path(name)}/{REWRITES}/rewrite={rewrite}"
+        )
+        # One task, hence one file, which appears whole or not at all.
+        mark = self.spark.range(1).select(F.lit(None).cast("string").alias("data_file"))
+        files.select("data_file").unionByName(mark).select(F.lit(rewrite).alias("rewrite"), "data_file").coalesce(
+            1
+        ).write.mode("append").parquet(f"{self.path(name)}/{REPLACED}")
 
 
 def ensure_inferred_table(lake: Lake, name: str, folder: str, fmt: str,
