@@ -10,6 +10,7 @@ from voltlake.functions.columns import (
     event_month,
     is_data_file,
     norm_id,
+    listed_path,
     normalize_path,
     parse_day_or_instant,
     parse_decimal,
@@ -25,6 +26,7 @@ __all__ = [
     "event_month",
     "is_data_file",
     "norm_id",
+    "listed_path",
     "normalize_path",
     "parse_day_or_instant",
     "parse_decimal",

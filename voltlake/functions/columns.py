@@ -69,6 +69,12 @@ def normalize_path(c: str | Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(bare, F.lit("+"), F.lit("%2B"))), bare)
 
 
+def listed_path(c: str | Column) -> Column:
+    """A path from a folder listing, which has no escapes, spelled like the
+    :func:`normalize_path` of a scan's ``_metadata.file_path``."""
+    return F.regexp_replace(_col(c), r"^file:(//)?", "")
+
+
 def event_month(ts: str | Column) -> Column:
     """Calendar month of an event time as ``YYYY-MM`` (NULL for a NULL time)."""
     return F.date_format(_col(ts), "yyyy-MM")

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -83,6 +85,18 @@ class JobState:
     def finish_run(self, job: str, run_id: int, start: dt.datetime, status: str) -> None:
         self._append_run(job, start, now(), status, run_id)
 
+    @contextmanager
+    def logged_run(self, job: str) -> Iterator[dt.datetime]:
+        """A run that is RUNNING inside the ``with`` block and then SUCCESS, or FAILED
+        if the block raises. Gives its start."""
+        run_id, start = self.start_run(job)
+        try:
+            yield start
+        except BaseException:
+            self.finish_run(job, run_id, start, "FAILED")
+            raise
+        self.finish_run(job, run_id, start, SUCCESS)
+
     def runs(self) -> DataFrame:
         """Current state of every run: the latest event per run_id (a final
         event outranks RUNNING); rows without a run_id stand alone."""

@@ -8,6 +8,7 @@ single scan.
 
 from __future__ import annotations
 
+import re
 import sys
 from functools import reduce
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voltlake.functions import normalize_path
+from voltlake.functions import listed_path, normalize_path
 
 # The per-batch functions below run in Python workers, which need not have
 # this package installed; ship this module's code with the tasks.
@@ -47,6 +48,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def literal_path(path: str) -> str:
+    """``path`` for a reader that would take some of its characters for a pattern."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", path)
+
+
 def _open_local_or_remote(path: str):
     import pyarrow.fs as pafs
 
@@ -89,7 +95,7 @@ def read_csv_by_header(spark: SparkSession, files: DataFrame, paths: list[str],
     empty field is NULL. Returns ``columns`` plus ``source_file``.
     """
     heads = csv_headers(files).select(
-        normalize_path("file_path").alias("_key"),
+        listed_path("file_path").alias("_key"),
         F.split(F.lower(F.col("header")), sep, -1).alias("_names"),
     )
     width = heads.agg(F.max(F.size("_names"))).first()[0] or 1
@@ -100,7 +106,7 @@ def read_csv_by_header(spark: SparkSession, files: DataFrame, paths: list[str],
         .option("sep", sep)
         .option("quote", "\u0000")
         .option("mode", "PERMISSIVE")
-        .csv(paths)
+        .csv([literal_path(p) for p in paths])
         .withColumn("source_file", F.col("_metadata.file_path"))
     )
     joined = data.join(heads, normalize_path(data["source_file"]) == heads["_key"])
@@ -152,7 +158,7 @@ def scan_parquet_grouped(spark: SparkSession, files: DataFrame, align) -> DataFr
     groups = parquet_layouts(files).groupBy("layout").agg(F.collect_list("file_path").alias("paths")).collect()
     frames = []
     for g in groups:
-        scan = spark.read.parquet(*g["paths"])
+        scan = spark.read.parquet(*map(literal_path, g["paths"]))
         frames.append(align(scan.withColumn("source_file", F.col("_metadata.file_path"))))
     if not frames:
         return None
