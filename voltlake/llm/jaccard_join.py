@@ -9,7 +9,7 @@ fall in each part of the order; then the exact similarity is computed once.
 
 Groups of copies need not be paired in full. Equal sets are one class from the
 start. Of the classes that share a shingle, each is first compared with one hub,
-the class whose shingles are the most common. Those not in its component then meet a few
+the class whose deciding shingles occur most often. Those not in its component then meet a few
 more hubs, and only what is still apart afterwards is compared in full. So no link
 between components is lost, and a large group costs a few comparisons per member.
 """
@@ -117,8 +117,8 @@ def _bitmap(found: np.ndarray) -> np.ndarray:
 
 def ordered_sets(docs: DataFrame, counts: np.ndarray, part: str) -> DataFrame:
     """Per row of ``docs`` (``row_key, doc_id, text``): ``n`` (size of its set), ``class``
-    (equal for equal sets), its bitmap, ``common`` (how common its shingles are on average)
-    and ``shingles``, little-endian numbers with the rare ones first. ``part`` says which: ``all``, ``none``, or those that
+    (equal for equal sets), its bitmap, ``common`` (about how often its kept shingles occur
+    in all texts) and ``shingles``, little-endian numbers with the rare ones first. ``part`` says which: ``all``, ``none``, or those that
     can ``decide`` about a link."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,16 +130,16 @@ def ordered_sets(docs: DataFrame, counts: np.ndarray, part: str) -> DataFrame:
                 sizes.append(len(s))
                 kept.append(s[:keep].tobytes())
                 bits.append(_bitmap(s))
-                common.append(int((s >> np.uint64(55)).mean() * 1000) if len(s) else 0)
+                common.append(int(np.exp2((s[:keep] >> np.uint64(55)) / 8).sum()))
             cells = np.array(bits, np.int64).reshape(-1, len(BITMAP))
             yield pa.record_batch({
                 "row_key": batch.column("row_key"), "doc_id": batch.column("doc_id"), "n": pa.array(sizes, pa.int32()),
                 "class": pa.array(np.array(names, np.uint64).view(np.int64), pa.int64()),
-                "common": pa.array(common, pa.int32()), "shingles": pa.array(kept, pa.binary()),
+                "common": pa.array(common, pa.int64()), "shingles": pa.array(kept, pa.binary()),
             } | {c: pa.array(cells[:, i]) for i, c in enumerate(BITMAP)})
 
     return docs.select("row_key", F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, "row_key long, doc_id long, n int, class long, common int, shingles binary, " + ", ".join(f"{c} long" for c in BITMAP)
+        rows, "row_key long, doc_id long, n int, class long, common long, shingles binary, " + ", ".join(f"{c} long" for c in BITMAP)
     )
 
 
@@ -229,9 +229,9 @@ def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         classes.select("class", "row_key"), ["class", "row_key"], "left_semi"
     )
     records = one.select("class", "common", "shingles").mapInArrow(
-        _explode, "shingle long, class long, place int, common int"
+        _explode, "shingle long, class long, place int, common long"
     )
-    # The shingles of little-edited copies are the most common; they make the best hubs.
+    # The shingles of little-edited copies occur most often; they make the best hubs.
     same = Window.partitionBy("shingle")
     shared = records.withColumns({
         "rank": F.row_number().over(same.orderBy(F.col("common").desc(), "class")),
