@@ -118,8 +118,8 @@ def _bitmap(found: np.ndarray) -> np.ndarray:
 def ordered_sets(docs: DataFrame, counts: np.ndarray, part: str) -> DataFrame:
     """Per row of ``docs`` (``row_key, doc_id, text``): ``n`` (size of its set), ``class``
     (equal for equal sets), its bitmap, ``common`` (about how often its kept shingles occur
-    in all texts) and ``shingles``, little-endian numbers with the rare ones first. ``part`` says which: ``all``, ``none``, or those that
-    can ``decide`` about a link."""
+    in all texts) and ``shingles``, little-endian numbers with the rare ones first.
+    ``part`` says which: ``all``, ``none``, or those that can ``decide`` about a link."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, sizes, kept, bits, common = [], [], [], [], []
