@@ -6,11 +6,14 @@ from __future__ import annotations
 import hashlib
 import os
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from itertools import combinations
 from math import comb
 
+import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from tests.compare import diff, duck
@@ -250,6 +253,49 @@ def test_packing_is_a_partition(spark, limits):
     assert all(have <= most for u in used.values() for have, most in zip(u, limits))
 
 
+def test_packing_of_very_long_white_space(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    text = "a" + "\n" * 1_000_000 + "b"
+    docs = spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string")
+    pieces = sorted((r for r in packing.pack_documents(docs, path).collect() if r.doc_id == 1), key=lambda r: r.start)
+    ids = np.frombuffer(b"".join(r.ids for r in pieces), "<u4")
+    assert ids.tolist() == [*tokenizers.Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, packing.END_ID]
+
+
+def plain_counts(text: str | None) -> tuple[int, ...]:
+    """The counts of ``quality.COUNTS``, one word and line at a time."""
+    text = text or ""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    places = defaultdict(list)
+    for i in range(len(words) - 2):
+        places[tuple(words[i:i + 3])].append(i)
+    repeated = {i + k for at in places.values() if len(at) > 1 for i in at for k in range(3)}
+    return (len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"), sum("A" <= c <= "Z" for c in text),
+            len(lines), len(lines) - len(set(lines)), len(repeated))
+
+
+def test_quality_counts_match_plain_python(spark):
+    draw = random.Random(4)
+    parts = ["a", "b", "A", "#x", "<|>", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\u00a0", "\u2028", "é", "漢字", "😀"]
+    texts = [None, "", " ", "\n"] + ["".join(draw.choices(parts, k=draw.choice([3, 20, 200]))) for _ in range(300)]
+    # The extra columns have names that the operator uses itself.
+    rows = [(i, t, "kept", -1, "lines") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, words string, N_WORDS int, _lines string")
+    found = {r.doc_id: tuple(r[c] for c in quality.COUNTS) for r in quality.text_measures(docs).collect()}
+    assert found == {i: plain_counts(t) for i, t in enumerate(texts)}
+
+
+def test_quality_with_clashing_columns(spark):
+    extra = ["_id", "good", "part", "of", "limit", "stratum", "symbol_share", "kept", "base_failed", "words"]
+    docs = spark.createDataFrame([(1, "", "a b"), (2, None, "c")], "doc_id long, lang string, text string")
+    docs = docs.withColumns({c: F.lit("own") for c in extra})
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    judged = quality.judge(quality.text_measures(docs), labels).collect()
+    assert len(judged) == 2
+    assert all((r.kept, r.base_failed, r._id, r.good, r.part, r.of, r.limit, r.words) == (False, True, *["own"] * 6) for r in judged)
+
+
 def test_binomial_tail(spark):
     cases = [(k, n, p) for n in (1, 20, 300) for k in (0, 1, 4) for p in (0.05, 0.3) if k <= n * p]
     for k, n, p in cases:

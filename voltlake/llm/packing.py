@@ -16,11 +16,13 @@ import json
 import os
 import sys
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,9 +156,19 @@ def pack_documents(
         packer = Packer(limits)
         number = TaskContext.get().partitionId() << 32
 
+        @cache
+        def slower() -> tokenizers.Tokenizer:
+            return tokenizers.Tokenizer.from_str(vocabulary)
+
+        def encode(words: str | None) -> np.ndarray:
+            try:
+                return encoding.encode_to_numpy(words or "", allowed_special="all")
+            except ValueError:  # hundreds of thousands of white space characters in a row
+                return np.array(slower().encode(words, add_special_tokens=False).ids, np.uint32)
+
         def example(row_id: int | None, body: str | None, before: str | None) -> Piece:
-            quiet = encoding.encode_to_numpy(before or "", allowed_special="all") if before else end[:0]
-            ids = np.concatenate([quiet, encoding.encode_to_numpy(body or "", allowed_special="all"), end]).astype("<u4")
+            quiet = encode(before)
+            ids = np.concatenate([quiet, encode(body), end]).astype("<u4")
             return Piece(row_id, 0, ids, len(quiet), len(ids))
 
         def table(sequences: Iterator[list[Piece]]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltlake.llm.text import WHITE_SPACE, words
+from voltlake.llm.text import WHITE_SPACE, spare_name, words
 from voltlake.sources.tables import read_input, shared_dir
 
 SYMBOL = "[#*$%&|<>]"
@@ -28,6 +28,7 @@ ERROR = 0.05
 STEPS = 1000
 #: Word positions take so many low bits of a number that also holds a hash.
 POSITION_BITS = 28
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words")
 MEASURES = ("symbol_share", "repeated_line_share", "repeated_word_share", "capital_share")
 
 
@@ -128,24 +129,26 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
     ``n_lines`` (with a word), ``n_dup_lines`` (equal to an earlier one),
-    ``n_repeat_words``, ``n_capitals``. All 0 for null and empty texts.
+    ``n_repeat_words``, ``n_capitals``. All 0 for null and empty texts. They replace
+    columns of ``docs`` that have such a name.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text and c.lower() not in COUNTS]
+    tokens, filled = spare_name(docs.columns, "words"), spare_name(docs.columns, "lines")
     lines = F.filter(F.split(body, "\n"), lambda line: F.char_length(F.btrim(line, F.lit(WHITE_SPACE))) > 0)
     counted = docs.select(
-        *others, words(F.col(text)).alias("_words"), lines.alias("_lines"),
+        *others, words(F.col(text)).alias(tokens), lines.alias(filled),
         F.regexp_count(body, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         F.regexp_count(body, F.lit("[A-Z]")).cast("long").alias("n_capitals"),
     )
     return counted.select(
         *others,
-        F.size("_words").cast("long").alias("n_words"),
-        F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        F.size(tokens).cast("long").alias("n_words"),
+        F.char_length(F.array_join(tokens, "")).cast("long").alias("word_chars"),
         "n_symbols", "n_capitals",
-        F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        repeated_word_count(F.col("_words")).alias("n_repeat_words"),
+        F.size(filled).cast("long").alias("n_lines"),
+        (F.size(filled) - F.size(F.array_distinct(filled))).cast("long").alias("n_dup_lines"),
+        repeated_word_count(F.col(tokens)).alias("n_repeat_words"),
     )
 
 
@@ -207,26 +210,29 @@ def judge(counts: DataFrame, labels: DataFrame, stratum: str = "lang", doc_id: s
     Documents that the base rules reject don't take part in choosing cutoffs.
     Rows with a null stratum form a stratum of their own. Each row of ``counts``
     comes back once, repeated ids included; labels with several values for an id
-    count as their lowest.
+    count as their lowest. Added columns replace those of ``counts`` with their names.
     """
     shared_dir(counts.sparkSession)
-    rows = measured(counts).withColumn("_stratum", F.coalesce(F.col(stratum), F.lit(""))).checkpoint()
+    part, of, limit = (spare_name([*counts.columns, *MEASURES], c) for c in ("part", "of", "limit"))
+    # A null stratum differs from every text, the empty one included.
+    named = F.coalesce(F.concat(F.lit("="), F.col(stratum)), F.lit(""))
+    rows = measured(counts).withColumn(part, named).checkpoint()
     marks = labels.where(F.col("quality").isNotNull()).groupBy(F.col("doc_id").alias("_id")).agg(
         (F.min("quality") == 1).alias("good")
     )
-    labelled = rows.where(~F.col("base_failed")).join(marks, F.col(doc_id) == F.col("_id")).select(
-        F.col("_stratum").alias("stratum"), "good", *MEASURES
-    )
+    labelled = rows.where(~F.col("base_failed")).select(
+        F.col(doc_id).alias("_id"), F.col(part).alias("stratum"), *MEASURES
+    ).join(marks, "_id").select("stratum", "good", *MEASURES)
     # One row per stratum, with the cutoffs of its measures.
-    limits = cutoffs(labelled).groupBy(F.col("stratum").alias("_of")).agg(
-        F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("_cutoffs")
+    limits = cutoffs(labelled).groupBy(F.col("stratum").alias(of)).agg(
+        F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias(limit)
     )
     exceeds = F.lit(False)
     for m in MEASURES:
-        exceeds = exceeds | F.coalesce(F.ceil(F.col(m) * STEPS) / STEPS > F.col("_cutoffs")[m], F.lit(False))
-    return rows.join(limits, F.col("_stratum") == F.col("_of"), "left").withColumn(
+        exceeds = exceeds | F.coalesce(F.ceil(F.col(m) * STEPS) / STEPS > F.col(limit)[m], F.lit(False))
+    return rows.join(limits, F.col(part) == F.col(of), "left").withColumn(
         "kept", ~F.col("base_failed") & ~exceeds
-    ).drop("_stratum", "_of", "_cutoffs")
+    ).drop(part, of, limit)
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
