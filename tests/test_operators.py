@@ -97,6 +97,17 @@ def test_consecutive_runs_and_gaps(spark):
                     (base + dt.timedelta(hours=7), base + dt.timedelta(hours=8), 2)]
 
 
+@pytest.mark.parametrize("hours, want", [
+    ([10.5, 13], [(11, 12)]), ([10, 12.5, 15], [(11, 14)]), ([10, 10.5, 11], []), ([10.5], []),
+    ([10.25, 12.75], [(11, 12)]), ([10.25, 10.75], []), ([10, 13.5], [(11, 13)]),
+])
+def test_gaps_are_whole_hours(spark, hours, want):
+    base = dt.datetime(1969, 12, 31)  # also before the epoch
+    df = spark.createDataFrame([("p", base + dt.timedelta(hours=h)) for h in hours], "k string, ts timestamp_ntz")
+    gaps = [tuple(r)[1:] for r in missing_runs(df, "k", "ts").collect()]
+    assert gaps == [(base + dt.timedelta(hours=a), base + dt.timedelta(hours=b), b - a + 1) for a, b in want]
+
+
 def _union_find(pairs, nodes):
     parent = {n: n for n in nodes}
 

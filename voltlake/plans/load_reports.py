@@ -137,14 +137,19 @@ LOAD_HOUR_GAPS_SQL = f"""
 WITH p AS (
   SELECT DISTINCT upper({_TRIM.format(c='id_subsistema')}) AS id_subsistema, din_instante
   FROM load_rows WHERE din_instante IS NOT NULL AND id_subsistema IS NOT NULL
-), n AS (
-  SELECT id_subsistema, din_instante,
-         lead(din_instante) OVER (PARTITION BY id_subsistema ORDER BY din_instante) AS nxt
-  FROM p
+), ends AS (
+  SELECT id_subsistema, min(din_instante) AS lo, max(din_instante) AS hi FROM p GROUP BY 1
+), absent AS (
+  SELECT id_subsistema, hour
+  FROM (SELECT id_subsistema, lo, hi,
+               unnest(generate_series(date_trunc('hour', lo), hi, INTERVAL 1 HOUR)) AS hour FROM ends)
+  WHERE hour > lo AND hour < hi
+  EXCEPT SELECT id_subsistema, din_instante FROM p
+), runs AS (
+  SELECT *, hour - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY id_subsistema ORDER BY hour) AS run FROM absent
 )
-SELECT id_subsistema, din_instante + INTERVAL 1 HOUR AS gap_start, nxt - INTERVAL 1 HOUR AS gap_end,
-       CAST(floor(date_diff('second', din_instante, nxt) / 3600) - 1 AS BIGINT) AS hours
-FROM n WHERE date_diff('second', din_instante, nxt) > 3600
+SELECT id_subsistema, min(hour) AS gap_start, max(hour) AS gap_end, CAST(count(*) AS BIGINT) AS hours
+FROM runs GROUP BY id_subsistema, run
 """
 
 
