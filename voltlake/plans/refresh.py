@@ -12,7 +12,7 @@ still run on whatever has landed.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +59,8 @@ class StageResult:
     status: str
     rows: int
     error: str | None = None
+    #: Silver stages: ``(column, nulls, total_rows)`` of what was appended.
+    null_profile: list[tuple[str, int, int]] = field(default_factory=list)
 
 
 class InvalidFeeds(RuntimeError):
@@ -93,9 +95,9 @@ def refresh_all(spark: SparkSession, feeds: DataFrame, specs: list[DatasetSpec],
             results.append(StageResult(spec.name, "bronze", "FAILED", 0, exc.result.error))
         try:
             s = run_silver(spark, spec, state)
-            results.append(StageResult(spec.name, "silver", s.status, s.rows))
         except SilverFailed as exc:
-            results.append(StageResult(spec.name, "silver", "FAILED", 0, exc.result.error))
+            s = exc.result
+        results.append(StageResult(spec.name, "silver", s.status, s.rows, s.error, s.null_profile))
     return results
 
 
@@ -106,6 +108,14 @@ def results_frame(spark: SparkSession, results: list[StageResult]) -> DataFrame:
     )
 
 
+def null_profiles_frame(spark: SparkSession, results: list[StageResult]) -> DataFrame:
+    """Missing values in each silver column among the rows that a refresh appended."""
+    return spark.createDataFrame(
+        [(r.dataset, *column) for r in results for column in r.null_profile],
+        "dataset string, column string, nulls bigint, total_rows bigint",
+    )
+
+
 def exit_status(results: list[StageResult]) -> int:
     """Process exit status of a refresh: 1 when any stage failed, else 0."""
     return 1 if any(r.status != SUCCESS for r in results) else 0
