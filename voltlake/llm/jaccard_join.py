@@ -45,6 +45,8 @@ CELL_BITS = 22
 SLICES = 16
 FAN_IN = 128
 SUFFIX_PARTS = 64
+#: Bytes of a shingle's hash that are stored and compared.
+HASH_BYTES = 6
 #: How many hubs a class meets per shingle in the second step.
 HUBS = 32
 #: Parities of the shingles in 512 cells, by which sets that differ much are told.
@@ -110,6 +112,16 @@ def _ordered(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.sort((common << np.uint64(55)) | (mix(found) >> np.uint64(9)))
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // HASH_BYTES, 8), np.uint8)
+    wide[:, :HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
+    return wide.view("<i8").ravel()
+
+
 def _bitmap(found: np.ndarray) -> np.ndarray:
     cells = np.bincount((mix(found) >> np.uint64(55)).astype(np.int64), minlength=512) & 1
     return np.packbits(cells.astype(np.uint8)).view(np.int64)
@@ -117,18 +129,23 @@ def _bitmap(found: np.ndarray) -> np.ndarray:
 
 def ordered_sets(docs: DataFrame, counts: np.ndarray, part: str) -> DataFrame:
     """Per row of ``docs`` (``row_key, doc_id, text``): ``n`` (size of its set), ``class``
-    (equal for equal sets), its bitmap and ``shingles``, little-endian numbers
-    with the rare ones first. ``part`` says which: ``all``, ``none``, or those that
-    can ``decide`` about a link."""
+    (equal for equal sets), its bitmap and ``shingles``, packed hashes. ``part`` says
+    which: ``all`` in ascending order, ``none``, or those that can ``decide`` about a link,
+    the rare ones first."""
+    low = np.uint64((1 << 8 * HASH_BYTES) - 1)
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, sizes, kept, bits = [], [], [], []
             for found in _sets(batch):
                 s = _ordered(found, counts)
-                keep = {"all": len(s), "none": 0}.get(part, len(s) - -(-len(s) * SIMILAR // OF) + (len(s) > 0))
+                deciding = len(s) - -(-len(s) * SIMILAR // OF) + (len(s) > 0)
                 names.append(mix(np.sum(mix(s), keepdims=True) + np.uint64(len(s)))[0])
                 sizes.append(len(s))
-                kept.append(s[:keep].tobytes())
+                if part == "all":
+                    kept.append(_packed(np.sort(s & low)))
+                else:
+                    kept.append(_packed(s[:deciding] & low) if part == "decide" else b"")
                 bits.append(_bitmap(s))
             cells = np.array(bits, np.int64).reshape(-1, len(BITMAP))
             yield pa.record_batch({
@@ -146,11 +163,14 @@ def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(0, batch.num_rows, 1000):
             part = batch.slice(row, 1000)
-            sets = [np.frombuffer(s, np.int64) for s in part.column("shingles").to_pylist()]
+            sets = [_unpacked(s) for s in part.column("shingles").to_pylist()]
             sizes = [len(s) for s in sets]
+            # In this order, what neighbouring rows have in common is in one piece, which
+            # compresses best when they are shuffled.
             yield pa.record_batch({
-                "shingle": np.concatenate(sets), "class": np.repeat(part.column("class").to_numpy(), sizes),
+                "class": np.repeat(part.column("class").to_numpy(), sizes),
                 "place": np.concatenate([np.arange(k, dtype=np.int32) for k in sizes]),
+                "shingle": np.concatenate(sets),
             })
 
 
@@ -170,7 +190,7 @@ def _may_link(a: dict[str, Column], b: dict[str, Column]) -> Column:
 
 
 def _linked(a: bytes, b: bytes) -> bool:
-    x, y = np.frombuffer(a, np.int64), np.frombuffer(b, np.int64)
+    x, y = _unpacked(a), _unpacked(b)
     need = (len(x) + len(y)) * SIMILAR
     # Suffix filter: no more can be common than the smaller number in each part.
     cuts = x[np.linspace(0, len(x) - 1, SUFFIX_PARTS).astype(int)]
@@ -226,15 +246,15 @@ def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     one = ordered_sets(one_of_each(docs, repeated), counts, "decide").select("row_key", "class", "shingles").join(
         classes.select("class", "row_key"), ["class", "row_key"], "left_semi"
     )
-    records = one.select("class", "shingles").mapInArrow(_explode, "shingle long, class long, place int")
+    records = one.select("class", "shingles").mapInArrow(_explode, "class long, place int, shingle long")
     same = Window.partitionBy("shingle")
     shared = records.withColumn("members", F.count(F.lit(1)).over(same)).where("members > 1").checkpoint()
     central = shared.groupBy("class").agg(F.sum("members").alias("shares"), F.min("place").alias("first")).checkpoint()
     facts = central.drop("shares").join(classes.select("class", "n", *BITMAP), "class").checkpoint()
     # Little-edited copies share most; they make the best hubs.
-    ranked = shared.select("shingle", "class").join(central.select("class", "shares"), "class").withColumn(
+    ranked = shared.select("class", "shingle").join(central.select("class", "shares"), "class").withColumn(
         "rank", F.row_number().over(same.orderBy(F.col("shares").desc(), "class"))
-    ).select("shingle", "class", "rank").checkpoint()
+    ).select("class", "rank", "shingle").checkpoint()
 
     def may_link(pairs: DataFrame) -> DataFrame:
         a, b = (facts.select(F.col("class").alias(key), *[F.col(c).alias(f"{key}_{c}") for c in FIELDS]) for key in ("src", "dst"))
