@@ -19,7 +19,8 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from functools import reduce
-from operator import add
+from itertools import groupby
+from operator import add, itemgetter
 
 import numpy as np
 import pandas as pd
@@ -41,7 +42,7 @@ SHINGLE = 5
 #: Similarity as a fraction of whole numbers, so that borders are exact.
 SIMILAR, OF = 80, 100
 #: Shingles are counted in so many cells; their counts only set the order.
-CELL_BITS = 22
+CELL_BITS = 24
 SLICES = 16
 FAN_IN = 128
 SUFFIX_PARTS = 64
@@ -92,18 +93,18 @@ def _add_cells(rows: pd.DataFrame) -> pd.DataFrame:
 
 def shingle_counts(docs: DataFrame) -> np.ndarray:
     """How often shingles occur, per cell, on a scale of 0 to 255 that grows with
-    the logarithm: 4 MB for a corpus of any size. Partitions count by
+    the logarithm: 16 MB for a corpus of any size. Partitions count by
     themselves; their tables are added in groups of ``FAN_IN``."""
     schema = "slice int, part long, counts binary"
     cells = docs.select("text").mapInArrow(_count_cells, schema)
     for _ in range(3):  # enough for two million partitions
         cells = cells.groupBy("slice", F.floor(F.col("part") / FAN_IN)).applyInPandas(_add_cells, schema)
     rows = sorted((r["slice"], r["part"], r["counts"]) for r in cells.collect())
-    total = np.zeros(1 << CELL_BITS, np.float64)
-    size = len(total) // SLICES
-    for at, _, counts in rows:
-        total[at * size:(at + 1) * size] += _unpack(bytes(counts))
-    return np.minimum(255, 8 * np.log2(1 + total)).astype(np.uint8)
+    scaled = np.zeros((SLICES, (1 << CELL_BITS) // SLICES), np.uint8)
+    for at, parts in groupby(rows, itemgetter(0)):
+        total = sum(_unpack(bytes(counts)).astype(np.float64) for _, _, counts in parts)
+        scaled[at] = np.minimum(255, 8 * np.log2(1 + total))
+    return scaled.ravel()
 
 
 def _ordered(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
