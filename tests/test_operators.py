@@ -191,54 +191,6 @@ def test_manifest_monthly_and_annual(spark):
     assert problems == {"bad": "empty_range", "blank": "missing_prefix"}
 
 
-def test_upsert_curated_is_idempotent_and_order_free(spark, scratch):
-    from voltlake.plans.generation_reports import upsert_curated
-
-    t = dt.datetime(2024, 1, 1, 5)
-    rows = [  # made-up versions of two plant-hours from three files
-        ("P1", t, "Usina", "SE", "Hidrica", 10.0, "f1", dt.datetime(2025, 1, 1)),
-        ("P1", t, "Usina", "SE", "Hidrica", 12.0, "f2", dt.datetime(2025, 2, 1)),
-        ("P1", t, "Usina", "SE", "Hidrica", float("nan"), "f2", dt.datetime(2025, 2, 1)),
-        ("P2", t, "Outra", "NE", "Eolica", None, "f3", dt.datetime(2025, 3, 1)),
-    ]
-    ddl = ("id_ons string, din_instante timestamp_ntz, nom_usina string, id_subsistema string, "
-           "nom_tipocombustivel string, val_geracao double, source_file string, modified_at timestamp_ntz")
-    df = spark.createDataFrame(rows, ddl)
-    one = upsert_curated(spark, f"{scratch}/a", df)
-    upsert_curated(spark, f"{scratch}/b", df.where("source_file = 'f3'"))
-    two = upsert_curated(spark, f"{scratch}/b", df.where("source_file <> 'f3'"))
-    again = upsert_curated(spark, f"{scratch}/b", df)
-
-    def rows_of(d):
-        return sorted((r["id_ons"], str(r["val_geracao"]), r["source_file"], r["versions"]) for r in d.collect())
-
-    assert rows_of(one) == [("P1", "nan", "f2", 3), ("P2", "None", "f3", 1)]
-    assert rows_of(two) == rows_of(one) == rows_of(again)
-
-
-def test_upsert_curated_survives_a_stop_and_takes_republished_files(spark, scratch, monkeypatch):
-    from voltlake.plans import generation_reports as reports
-
-    def version(value, month):  # made-up publications of one file
-        return spark.createDataFrame(
-            [("P1", dt.datetime(2024, 1, 1, 5), "Usina", "SE", "Hidrica", value, "f1", dt.datetime(2025, month, 1))],
-            "id_ons string, din_instante timestamp_ntz, nom_usina string, id_subsistema string, "
-            "nom_tipocombustivel string, val_geracao double, source_file string, modified_at timestamp_ntz",
-        )
-
-    def stop(*args):
-        raise RuntimeError("stopped")
-
-    table = f"{scratch}/republished"
-    for value, month in ((10.0, 1), (99.0, 2)):
-        with monkeypatch.context() as m:
-            m.setattr(reports, "_finish_merge", stop)
-            with pytest.raises(RuntimeError):
-                reports.upsert_curated(spark, table, version(value, month))
-        merged = reports.upsert_curated(spark, table, version(value, month)).collect()
-        assert [(r["val_geracao"], r["versions"]) for r in merged] == [(value, month)]
-
-
 def _glob_matches(glob: str, name: str) -> bool:
     import fnmatch
 

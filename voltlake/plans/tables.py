@@ -198,10 +198,16 @@ class Lake:
             out = out.hint("rebalance", *partition_by)
         out.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
 
-    def replace(self, name: str, files: DataFrame, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
+    def rewrites(self, name: str) -> set[str]:
+        """Names of the table's finished rewrites."""
+        return self._replacements(name)[0]
+
+    def replace(self, name: str, files: DataFrame, rows: DataFrame, partition_by: tuple[str, ...] = (),
+                rewrite: str | None = None) -> None:
         """Let ``rows`` stand for the data files listed in ``files`` (``data_file``), in
-        one step for readers. ``rows`` is written with the partitioning it has."""
-        rewrite = uuid.uuid4().hex
+        one step for readers. ``rows`` is written with the partitioning it has. A caller
+        that must know later whether the step was done names it: ``rewrite``, new each time."""
+        rewrite = rewrite or uuid.uuid4().hex
         self._written(name, rows).write.partitionBy(*partition_by).parquet(
             f"{self.path(name)}/{REWRITES}/rewrite={rewrite}"
         )
