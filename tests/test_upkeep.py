@@ -13,11 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltlake.plans import bronze as bronze_module
+from voltlake.plans import undo
 from voltlake.plans.bronze import reingest_changed, run_bronze, partition_columns
 from voltlake.plans.datasets import ENA, GENERATION, GENERATION_COLUMNS, LOAD, bronze_name
-from voltlake.plans.maintenance import column_fill, compact, partition_sizes
+from voltlake.plans.maintenance import column_fill, compact, delete_rows, partition_sizes
 from voltlake.plans.silver import backfill_silver, read_silver, run_silver, silver_name
-from voltlake.plans.state import JobState
+from voltlake.plans.state import JobState, now
 from voltlake.plans.tables import Lake
 from voltlake.sources.readers import list_files
 from voltlake.sources.schema_infer import infer_schema
@@ -186,3 +187,42 @@ def test_a_stream_goes_on_after_a_stop(spark, scratch, state, monkeypatch):
     assert stored(state) == Counter([("a", 1.0)])
     start_bronze_stream(spark, GENERATION, raw, state, f"{scratch}/checkpoint").awaitTermination()
     assert stored(state) == Counter([("a", 1.0)]) and state.ledger().count() == 1
+
+
+@pytest.mark.parametrize("stops_after", [None, 0, 1, 2])
+def test_undone_runs_can_be_repeated(spark, scratch, state, monkeypatch, stops_after):
+    """Also when the undo stops after changing some of the tables."""
+    raw = f"{scratch}/raw"
+
+    def run_both() -> tuple[Counter, Counter]:
+        run_bronze(spark, GENERATION, raw, state)
+        run_silver(spark, GENERATION, state)
+        return tables()
+
+    def tables() -> tuple[Counter, Counter]:
+        return stored(state), Counter((r["id_ons"], str(r["val_geracao"])) for r in read_silver(state, GENERATION).collect())
+
+    write_generation(f"{raw}/a.parquet", [(0, "a", 1.0), (5, "a", 2.0), (5, "a", 2.0), (None, "b", None)])
+    first, mark = run_both(), state.current_mark(GENERATION.silver_job)
+    start = now()
+    write_generation(f"{raw}/b.parquet", [(5, "a", 2.0), (6, "a", 7.0), (800, "c", 3.0), (None, "b", None)])
+    second = run_both()
+    assert second != first
+    if stops_after is not None:
+        calls = []
+
+        def stop(*args):
+            if len(calls) == stops_after:
+                raise RuntimeError("stopped")
+            calls.append(args)
+            return delete_rows(*args)
+
+        with monkeypatch.context() as broken:
+            broken.setattr(undo, "delete_rows", stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                undo.undo_runs(GENERATION, state, start)
+    for _ in range(2):
+        undo.undo_runs(GENERATION, state, start)
+        assert tables() == first and state.current_mark(GENERATION.silver_job) == mark
+        assert state.ledger().count() == 1
+    assert run_both() == second
