@@ -25,7 +25,7 @@ from operator import add, itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -128,7 +128,7 @@ def _bitmap(found: np.ndarray) -> np.ndarray:
     return np.packbits(cells.astype(np.uint8)).view(np.int64)
 
 
-def ordered_sets(docs: DataFrame, counts: np.ndarray, part: str) -> DataFrame:
+def ordered_sets(docs: DataFrame, counts: Broadcast[np.ndarray], part: str) -> DataFrame:
     """Per row of ``docs`` (``row_key, doc_id, text``): ``n`` (size of its set), ``class``
     (equal for equal sets), its bitmap and ``shingles``, packed hashes. ``part`` says
     which: ``all`` in ascending order, ``none``, or those that can ``decide`` about a link,
@@ -139,7 +139,7 @@ def ordered_sets(docs: DataFrame, counts: np.ndarray, part: str) -> DataFrame:
         for batch in batches:
             names, sizes, kept, bits = [], [], [], []
             for found in _sets(batch):
-                s = _ordered(found, counts)
+                s = _ordered(found, counts.value)
                 deciding = len(s) - -(-len(s) * SIMILAR // OF) + (len(s) > 0)
                 names.append(mix(np.sum(mix(s), keepdims=True) + np.uint64(len(s)))[0])
                 sizes.append(len(s))
@@ -209,7 +209,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(
-    docs: DataFrame, repeated: DataFrame, counts: np.ndarray, classes: DataFrame, pairs: DataFrame
+    docs: DataFrame, repeated: DataFrame, counts: Broadcast[np.ndarray], classes: DataFrame, pairs: DataFrame
 ) -> DataFrame:
     """The ``pairs`` (``src, dst``) that are similar enough. Only the texts of
     classes in a pair are read as sets again, rows with ``repeated`` keys once."""
@@ -236,7 +236,8 @@ def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``component`` tells groups apart also when ids repeat or are missing; it is null
     for texts without words. Second, the keys that several rows with words share."""
     shared_dir(docs.sparkSession)
-    counts = shingle_counts(docs)
+    # Sent once for all the plans below, not with each of them.
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs))
     first = ordered_sets(docs, counts, "none").drop("shingles").checkpoint()
     classes = first.where("n > 0").groupBy("class").agg(
         *[F.min(c).alias(c) for c in ("row_key", "doc_id", "n", *BITMAP)]
