@@ -10,14 +10,13 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from voltlake.plans import bronze as bronze_module
 from voltlake.plans import undo
 from voltlake.plans.bronze import reingest_changed, run_bronze, partition_columns
-from voltlake.plans.datasets import ENA, GENERATION, GENERATION_COLUMNS, LOAD, bronze_name
+from voltlake.plans.datasets import ENA, GENERATION, GENERATION_COLUMNS, bronze_name
 from voltlake.plans.maintenance import column_fill, compact, delete_rows, partition_sizes
-from voltlake.plans.silver import backfill_silver, read_silver, run_silver, silver_name
+from voltlake.plans.silver import backfill_silver, read_silver, run_silver
 from voltlake.plans.state import JobState, now
 from voltlake.plans.tables import Lake
 from voltlake.sources.readers import list_files
