@@ -58,7 +58,8 @@ def hourly_totals(readings: DataFrame, lateness: str = "48 hours") -> DataFrame:
 def start_hourly_totals(spark: SparkSession, source_dir: str, schema: StructType, table_path: str,
                         checkpoint: str, file_glob: str | None = None, lateness: str = "48 hours",
                         available_now: bool = True) -> StreamingQuery:
-    """Run :func:`hourly_totals` over Parquet files landing in ``source_dir``."""
+    """Run :func:`hourly_totals` over Parquet files landing in ``source_dir``, which may
+    be a pattern. ``file_glob`` narrows the names of the files themselves."""
     reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
