@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions import norm_id, parse_day_or_instant, parse_decimal, strip_ws
@@ -103,6 +103,13 @@ FROM r GROUP BY 1, 2
 """
 
 
+def row_digest(columns: list[str]) -> list[Column]:
+    """128 bits that stand for a row: two 64-bit hashes, each with the place of its
+    NULLs, of the columns in opposite orders. NaN equals NaN, 0.0 equals -0.0."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return [F.xxhash64(nulls, *columns).alias("_h1"), F.xxhash64(*reversed(columns), nulls).alias("_h2")]
+
+
 def repeated_rows(df: DataFrame, dataset: str) -> DataFrame:
     """Files with rows equal in every column (NULL = NULL, NaN = NaN)."""
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
@@ -135,42 +142,31 @@ DUPLICATE_ROWS_SQL = (
 def _content_copies(rows: DataFrame, listing: DataFrame, feed: str) -> DataFrame:
     """Pairs of listed files with equal multisets of rows.
 
-    Each file gets an order-independent fingerprint (row count, distinct row
-    count, two sums of 64-bit row hashes). Files are grouped by fingerprint,
-    and every member is verified exactly against its group's smallest path by
-    joining their distinct rows with counts. Only the output pairs are formed.
+    Each file gets an order-independent fingerprint (row count, two sums of 64-bit row
+    hashes), for which only one row per file and task is shuffled. Rows of files that
+    share a fingerprint are then compared exactly with those of the group's smallest
+    path: each distinct row must occur as often in both. Only the output pairs are formed.
     """
     content = [c for c in rows.columns if c != "file_path"]
-    listed = rows.join(listing.select("file_path"), "file_path", "left_semi")
-    grouped = listed.groupBy("file_path", *content).agg(F.count(F.lit(1)).alias("n"))
-    h1 = F.xxhash64(*content, "n")
-    h2 = F.hash(*content, "n").cast("bigint")
-    prints = grouped.groupBy("file_path").agg(
-        F.sum("n").alias("rows"),
-        F.count(F.lit(1)).alias("groups"),
-        F.sum(h1.cast("decimal(38,0)")).alias("h1"),
-        F.sum(h2).alias("h2"),
-    )
-    fp = ["rows", "groups", "h1", "h2"]
-    w = Window.partitionBy(*fp)
-    members = prints.withColumn("rep", F.min("file_path").over(w)).where(F.col("file_path") != F.col("rep"))
-    # Exact check: every distinct row (with its count) of a member is in the representative.
-    a = grouped.alias("a")
-    b = grouped.alias("b")
-    m = members.alias("m")
-    joined = (
-        m.join(a, F.col("a.file_path") == F.col("m.file_path"))
-        .join(
-            b,
-            (F.col("b.file_path") == F.col("m.rep"))
-            & reduce(lambda x, y: x & y, [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in content])
-            & (F.col("a.n") == F.col("b.n")),
-        )
-        .groupBy(F.col("m.file_path").alias("file_path"), F.col("m.rep").alias("rep"),
-                 F.col("m.groups").alias("groups"), F.col("m.rows").alias("rows"))
-        .agg(F.count(F.lit(1)).alias("matched"))
-        .where(F.col("matched") == F.col("groups"))
+    listed = rows.join(F.broadcast(listing.select("file_path")), "file_path", "left_semi")
+    prints = listed.select("file_path", *row_digest(content)).groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("_h1").cast("decimal(20,0)")).alias("h1"),
+        F.sum(F.col("_h2").cast("decimal(20,0)")).alias("h2"),
     )
+    same_print = Window.partitionBy("rows", "h1", "h2")
+    alike = prints.select(
+        "file_path", "rows", F.min("file_path").over(same_print).alias("rep"), F.count(F.lit(1)).over(same_print).alias("alike")
+    ).where("alike > 1").drop("alike")
+    # One shuffle brings equal rows of a group together; the rest happens in place.
+    key = ["rep", "_h1"]
+    counted = listed.join(F.broadcast(alike), "file_path").withColumn("_h1", row_digest(content)[0]).repartition(*key).groupBy(
+        *key, *content, "file_path", "rows"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    in_rep = F.max(F.when(F.col("file_path") == F.col("rep"), F.col("n"))).over(Window.partitionBy(*key, *content))
+    joined = counted.withColumn("same", F.coalesce(F.col("n") == in_rep, F.lit(False))).groupBy("file_path", "rep", "rows").agg(
+        F.bool_and("same").alias("same")
+    ).where(F.col("same") & (F.col("file_path") != F.col("rep")))
     verified = joined.select("file_path", "rep", "rows")
     cls = verified.select("rep", "rows").distinct().select(
         F.col("rep").alias("file_path"), F.col("rep"), "rows"
