@@ -1,10 +1,10 @@
-"""Copied files. All rows are made up for the tests."""
+"""Repeated rows and copied files. All rows are made up for the tests."""
 
 from __future__ import annotations
 
 import re
 
-from voltlake.plans.quality_reports import _content_copies
+from voltlake.plans.quality_reports import _content_copies, repeated_rows
 
 NAN = float("nan")
 
@@ -13,6 +13,15 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, "file_path string, a string, b string, value double")
 
 
+def test_repeats_are_found_without_shuffling_whole_rows(spark):
+    found = repeated_rows(frame(spark, [
+        ("f", "x", None, NAN), ("f", "x", None, NAN), ("f", None, "x", NAN), ("f", "x", None, 0.0), ("f", "x", None, -0.0),
+        ("g", "x", None, NAN), ("g", "", None, None), ("g", None, "", None), ("g", None, None, None),
+    ]), "d")
+    assert [tuple(r) for r in found.collect()] == [("d", "f", 5, 2)]
+    keys = re.findall(r"hashpartitioning\((.*?)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any(re.search(r"\b(a|b|value)#", k) for k in keys)
+
 
 def test_copies_have_the_same_rows_as_often(spark):
     one, two = ("x", None, NAN), (None, "y", 1.0)

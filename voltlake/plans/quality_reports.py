@@ -111,8 +111,13 @@ def row_digest(columns: list[str]) -> list[Column]:
 
 
 def repeated_rows(df: DataFrame, dataset: str) -> DataFrame:
-    """Files with rows equal in every column (NULL = NULL, NaN = NaN)."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    """Files with rows equal in every column (NULL = NULL, NaN = NaN).
+
+    Rows are compared by 128-bit digests within their file, so that only these are
+    shuffled; among a billion rows of a file two different ones share a digest with a
+    chance below 1 in 10^20."""
+    content = [c for c in df.columns if c != "file_path"]
+    groups = df.select("file_path", *row_digest(content)).groupBy("file_path", "_h1", "_h2").agg(F.count(F.lit(1)).alias("n"))
     return (
         groups.groupBy("file_path")
         .agg(F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("extra_rows"))
