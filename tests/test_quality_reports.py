@@ -1,9 +1,13 @@
-"""Repeated rows and copied files. All rows are made up for the tests."""
+"""Repeated rows, copied files and the quarantine. All rows are made up for the tests."""
 
 from __future__ import annotations
 
+import glob
 import re
 
+from pyspark.sql import functions as F
+
+from voltlake.plans.generation_reports import write_quarantine_split
 from voltlake.plans.quality_reports import _content_copies, repeated_rows
 
 NAN = float("nan")
@@ -32,3 +36,12 @@ def test_copies_have_the_same_rows_as_often(spark):
     assert [tuple(r) for r in found.collect()] == [("feed", "b", "a", 3)]
     keys = re.findall(r"hashpartitioning\((.*?)\)", found._jdf.queryExecution().executedPlan().toString())
     assert not any(re.search(r"\b(a|b|value)#", k) for k in keys)
+
+
+def test_rows_of_one_reason_are_written_by_many_tasks(spark, scratch):
+    rows = spark.range(40).repartition(4).select(
+        F.lit("1 a").alias("id_ons"), F.lit(1.0).alias("val_geracao"), F.timestamp_seconds("id").cast("timestamp_ntz").alias("din_instante")
+    )
+    write_quarantine_split(rows, f"{scratch}/checked")
+    assert len(glob.glob(f"{scratch}/checked/reason=ok/*.parquet")) == 4
+    assert spark.read.parquet(f"{scratch}/checked").count() == 40

@@ -201,8 +201,9 @@ def quarantine_reason(df: DataFrame) -> DataFrame:
 
 def write_quarantine_split(df: DataFrame, path: str) -> None:
     """One pass, one write: rows land under ``reason=ok`` (onward) or under
-    their rule's partition (the quarantine)."""
-    quarantine_reason(df).hint("rebalance", "reason").write.mode("append").partitionBy("reason").parquet(path)
+    their rule's partition (the quarantine). Each task writes what it reads, as nearly
+    all rows have one reason and would otherwise meet in few tasks."""
+    quarantine_reason(df).write.mode("append").partitionBy("reason").parquet(path)
 
 
 def quarantine_generation_rows(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
