@@ -64,3 +64,16 @@ def test_a_rewrite_that_stops_changes_nothing(spark, lake):
         lake.replace("t", lake.files("t"), broken, PARTS)
     assert rows_of(lake) == Counter([("a", 1, "2024-01")])
     assert lake.files("t").count() == 1
+
+
+def test_large_appends_make_few_files(spark, lake):
+    small = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(small, "10k")
+    try:
+        rows = spark.range(0, 60_000, 1, 8).select(
+            F.concat(F.lit("p"), F.col("id") % 40).alias("id"), F.col("id").cast("int").alias("value"), F.lit("2024-01").alias("event_month"))
+        lake.append("t", rows, PARTS)
+    finally:
+        spark.conf.unset(small)
+    assert lake.read("t").count() == 60_000
+    assert lake.files("t").count() <= 40 + int(spark.conf.get("spark.sql.shuffle.partitions"))
