@@ -77,3 +77,22 @@ def test_large_appends_make_few_files(spark, lake):
         spark.conf.unset(small)
     assert lake.read("t").count() == 60_000
     assert lake.files("t").count() <= 40 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_all_months_are_listed_by_one_job(spark, scratch):
+    schema = in_folders(StructType([StructField(c, StringType()) for c in ("area", "state", "event_month", "note")]), ("area", "state"))
+    lake = Lake(spark, scratch)
+    lake.ensure("t", schema)
+    assert lake.files("t").isEmpty() and lake.read_with_files("t").columns[-1] == "data_file"
+    rows = [(a, s, f"2024-0{m}", "x") for a in "ab" for s in "cd" for m in range(1, 5)]
+    lake.append("t", spark.createDataFrame(rows, schema), ("area", "state", "event_month"))
+    threshold, jobs = "spark.sql.sources.parallelPartitionDiscovery.threshold", spark.sparkContext.statusTracker()
+    spark.conf.set(threshold, "3")  # folders that the driver lists by itself
+    spark.sparkContext.setJobGroup("listing", "lists a table")
+    try:
+        table = lake.read("t")
+        listings = len(jobs.getJobIdsForGroup("listing"))
+    finally:
+        spark.conf.unset(threshold)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert listings == 1 and Counter(tuple(r) for r in table.select("area", "state", "event_month", "note").collect()) == Counter(rows)
