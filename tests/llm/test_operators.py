@@ -65,6 +65,17 @@ def test_shared_lines_keep_other_columns(spark, odd, none):
     assert line_dedup.drop_shared_lines(none).count() == 0
 
 
+def test_near_duplicates_leave_no_shingle_counts_in_memory(spark, monkeypatch):
+    made, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: made.append(broadcast(value)) or made[-1])
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "A b c d e  f"), (3, "g")], "doc_id long, text string")
+    found = jaccard_join.near_duplicates(docs)
+    assert len(made) == 1
+    with pytest.raises(Exception, match="destroyed"):
+        made[0].unpersist()
+    assert {tuple(r) for r in found.collect()} == {(1, 2, 1), (2, 2, 1), (3, 1, 3)}
+
+
 def test_copies_of_a_text_keep_their_lines(spark):
     """Twelve copies, some in other case or with other blanks, twelve near copies, and a
     menu in ten other texts."""

@@ -19,8 +19,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
-from operator import add, itemgetter
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -91,19 +90,24 @@ def _add_cells(rows: pd.DataFrame) -> pd.DataFrame:
     })
 
 
+def _level(rows: pd.DataFrame) -> pd.DataFrame:
+    total = sum(_unpack(counts).astype(np.float64) for counts in rows.counts)
+    level = np.minimum(255, 8 * np.log2(1 + total)).astype(np.uint8)
+    return pd.DataFrame({"slice": rows.slice[:1], "levels": [pa.compress(level.tobytes(), "zstd", asbytes=True)]})
+
+
 def shingle_counts(docs: DataFrame) -> np.ndarray:
     """How often shingles occur, per cell, on a scale of 0 to 255 that grows with
     the logarithm: 16 MB for a corpus of any size. Partitions count by
-    themselves; their tables are added in groups of ``FAN_IN``."""
+    themselves; their tables are added in groups of ``FAN_IN``. Only the finished
+    scale reaches the driver."""
     schema = "slice int, part long, counts binary"
     cells = docs.select("text").mapInArrow(_count_cells, schema)
-    for _ in range(3):  # enough for two million partitions
+    for _ in range(2):  # with the last step enough for two million partitions
         cells = cells.groupBy("slice", F.floor(F.col("part") / FAN_IN)).applyInPandas(_add_cells, schema)
-    rows = sorted((r["slice"], r["part"], r["counts"]) for r in cells.collect())
     scaled = np.zeros((SLICES, (1 << CELL_BITS) // SLICES), np.uint8)
-    for at, parts in groupby(rows, itemgetter(0)):
-        total = sum(_unpack(bytes(counts)).astype(np.float64) for _, _, counts in parts)
-        scaled[at] = np.minimum(255, 8 * np.log2(1 + total))
+    for row in cells.groupBy("slice").applyInPandas(_level, "slice int, levels binary").collect():
+        scaled[row["slice"]] = np.frombuffer(pa.decompress(row["levels"], scaled.shape[1], "zstd", asbytes=True), np.uint8)
     return scaled.ravel()
 
 
@@ -313,6 +317,8 @@ def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     named = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
         "class", "doc_id", F.coalesce("component", "class").alias("component")
     )
+    # All that is made of texts is stored by now.
+    counts.destroy()
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_class = named.join(names, "component").select("class", "component", "component_id")
     return first.select("row_key", "doc_id", "n", F.when(F.col("n") > 0, F.col("class")).alias("class")).join(
