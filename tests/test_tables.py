@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -96,3 +97,11 @@ def test_all_months_are_listed_by_one_job(spark, scratch):
         spark.conf.unset(threshold)
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert listings == 1 and Counter(tuple(r) for r in table.select("area", "state", "event_month", "note").collect()) == Counter(rows)
+
+
+def test_a_write_creates_no_files_beside_the_data_files(spark, lake):
+    lake.append("t", frame(spark, [(str(i), i, "2024-01") for i in range(5)]), PARTS)
+    stored = lake.read_with_files("t").checkpoint()
+    lake.replace("t", stored.select("data_file").distinct(), stored.coalesce(1), PARTS)
+    found = [name for at, _, names in os.walk(lake.path("t")) if "event_month=" in at for name in names]
+    assert len(found) == 10 and all(name.endswith(".parquet") for name in found)
